@@ -1,0 +1,54 @@
+"""Comparison of a query's rows with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+from collections import Counter
+
+from pyspark.sql import DataFrame
+
+
+def _norm(v, digits: int):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return round(v, digits) if abs(v) < 1e15 else float(f"{v:.{digits}e}")
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), digits)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, (dt.date,)):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return v
+    return v
+
+
+def spark_rows(df: DataFrame, digits: int = 6) -> Counter:
+    return Counter(tuple(_norm(v, digits) for v in row) for row in df.collect())
+
+
+def duckdb_rows(sql: str, folder: str, tables: list[str], digits: int = 6) -> Counter:
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in tables:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return Counter(tuple(_norm(v, digits) for v in row) for row in con.execute(sql).fetchall())
+
+
+def diff(a: Counter, b: Counter, limit: int = 5) -> str:
+    only_a = list((a - b).elements())[:limit]
+    only_b = list((b - a).elements())[:limit]
+    return f"spark-only {sum((a - b).values())}: {only_a}\nsql-only {sum((b - a).values())}: {only_b}"
