@@ -11,17 +11,18 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from lakeloom.functions.missing import col_of
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC composition."""
     return s.map(lambda x: None if x is None else unicodedata.normalize("NFC", x))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def strip_accents(s: pd.Series) -> pd.Series:
     """NFD decomposition with combining marks dropped."""
 
