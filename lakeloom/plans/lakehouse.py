@@ -278,3 +278,97 @@ def customer_clusters_query(spark: SparkSession, folder: str, k: int = 5, seed:
 def co_purchase_reachability_query(spark: SparkSession, folder: str, max_hops: int = 4) -> DataFrame:
     cons = Lakehouse(spark, folder).consolidated
     return analytics.reachable(analytics.co_purchase_edges(cons), analytics.top_customers(cons), max_hops)
+
+
+# ------------------------------------------------------------------ DuckDB statements
+
+_A_ORDERED = (r"CASE WHEN regexp_full_match(after.ordered_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?') "
+              r"THEN try_strptime(substr(after.ordered_at, 1, 26), ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) END")
+_B_CREATED = r"CASE WHEN regexp_full_match(created, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}') THEN try_strptime(created, '%d/%m/%Y %H:%M') END"
+
+# Distinct changes of both shops in the common change schema.
+STANDARDIZED_CHANGES_CTE = f"""
+WITH a AS (SELECT DISTINCT ON (lsn) * FROM shop_a_changes),
+b AS (SELECT DISTINCT ON (change_id) * FROM shop_b_changes),
+std AS (
+  SELECT 'shop_a' AS source, lsn AS change_seq, CASE WHEN op = 'd' THEN 'delete' WHEN op IN ('r', 'c', 'u') THEN 'upsert' END AS op,
+    order_id, to_timestamp(ts_ms / 1000.0) AS committed_at, ingested_at AS arrived_at,
+    CASE WHEN op <> 'd' THEN after.cust_no END AS source_customer_id,
+    CASE WHEN op <> 'd' THEN after.product_code END AS product_code,
+    CASE WHEN op <> 'd' THEN ({_A_ORDERED})::TIMESTAMPTZ END AS ordered_at,
+    CASE WHEN op <> 'd' THEN after.amount END AS net_amount,
+    CASE WHEN op <> 'd' THEN after.quantity END AS quantity,
+    CASE WHEN op <> 'd' THEN lower(trim(after.channel)) END AS channel,
+    CASE WHEN op <> 'd' THEN after.status END AS status
+  FROM a
+  UNION ALL
+  SELECT 'shop_b', change_id, CASE WHEN action = 'DELETE' THEN 'delete' WHEN action IN ('INSERT', 'UPDATE') THEN 'upsert' END,
+    id, committed_at, received_at,
+    CASE WHEN action <> 'DELETE' THEN customer_id END,
+    CASE WHEN action <> 'DELETE' THEN sku END,
+    CASE WHEN action <> 'DELETE' THEN ({_B_CREATED})::TIMESTAMPTZ END,
+    CASE WHEN action <> 'DELETE' THEN total_cents / 100.0 END,
+    CASE WHEN action <> 'DELETE' THEN qty END,
+    CASE WHEN action <> 'DELETE' THEN lower(trim(sales_channel)) END,
+    CASE WHEN action <> 'DELETE' THEN state END
+  FROM b
+), live AS (
+  SELECT source, order_id, source_customer_id, product_code, ordered_at, net_amount, quantity, channel, status,
+    committed_at AS changed_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY source, order_id ORDER BY change_seq DESC) AS rn FROM std)
+  WHERE rn = 1 AND op = 'upsert'
+)"""
+
+SHOP_A_CURRENT_ORDERS_SQL = """
+SELECT order_id, after.cust_no AS cust_no, after.product_code AS product_code, after.ordered_at AS ordered_at,
+  after.amount AS amount, after.quantity AS quantity, after.channel AS channel, after.status AS status,
+  lsn AS last_lsn, to_timestamp(ts_ms / 1000.0) AS changed_at
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY lsn DESC) AS rn FROM shop_a_changes)
+WHERE rn = 1 AND op <> 'd'"""
+
+SHOP_B_CURRENT_SALES_SQL = """
+SELECT id, customer_id, sku, created, total_cents, qty, sales_channel, state, change_id AS last_change_id,
+  committed_at AS changed_at
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY change_id DESC) AS rn FROM shop_b_changes)
+WHERE rn = 1 AND action <> 'DELETE'"""
+
+ORDERS_CURRENT_STATE_SQL = STANDARDIZED_CHANGES_CTE + "\nSELECT * FROM live"
+
+CHANGES_STANDARDIZED_SQL = STANDARDIZED_CHANGES_CTE + """
+SELECT source, change_seq, op, order_id, committed_at, source_customer_id, product_code, ordered_at, net_amount,
+  quantity, channel, status FROM std"""
+
+ORDERS_SILVER_SQL = STANDARDIZED_CHANGES_CTE + "\nSELECT source, change_seq, op, order_id, committed_at, arrived_at FROM std"
+
+SHOP_A_BRONZE_SQL = "SELECT * FROM shop_a_changes"
+
+HOURLY_CREATED_SQL = """
+SELECT to_timestamp(floor(ts_ms / 3600000) * 3600) AS window_start, to_timestamp(floor(ts_ms / 3600000) * 3600 + 3600) AS window_end,
+  COUNT(*) AS n_created, COALESCE(SUM(after.amount), 0.0) AS created_amount
+FROM (SELECT DISTINCT ON (lsn) * FROM shop_a_changes) WHERE op IN ('c', 'r')
+GROUP BY floor(ts_ms / 3600000)"""
+
+MONTHLY_CHANNEL_REVENUE_SQL = STANDARDIZED_CHANGES_CTE + """
+, m AS (SELECT *, strftime(ordered_at AT TIME ZONE 'UTC', '%Y-%m') AS month FROM live WHERE ordered_at IS NOT NULL)
+SELECT CASE GROUPING(month, source, channel) WHEN 0 THEN 'channel' WHEN 1 THEN 'source' ELSE 'month' END AS level,
+  month, source, channel, COUNT(*) AS n_orders, COALESCE(SUM(net_amount), 0.0) AS revenue
+FROM m GROUP BY GROUPING SETS ((month, source, channel), (month, source), (month))"""
+
+CRM_LATEST_SQL = """
+SELECT crm_id, first_name, last_name, email, phone, age, gender, city, state, postal_code, address_line, segment,
+  created_at, updated_at, extracted_at
+FROM (SELECT *, row_number() OVER (PARTITION BY crm_id ORDER BY updated_at DESC) AS rn FROM crm_contacts) WHERE rn = 1"""
+
+CRM_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT ON (crm_id, updated_at) * FROM crm_contacts)
+SELECT crm_id, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY crm_id ORDER BY updated_at) AS valid_to,
+  lead(updated_at) OVER (PARTITION BY crm_id ORDER BY updated_at) IS NULL AS is_current,
+  email, phone, segment, city, postal_code FROM v"""
+
+DATE_DIMENSION_SQL = STANDARDIZED_CHANGES_CTE + """
+, bounds AS (SELECT MIN((ordered_at AT TIME ZONE 'UTC')::DATE) AS lo, MAX((ordered_at AT TIME ZONE 'UTC')::DATE) AS hi
+             FROM live WHERE ordered_at IS NOT NULL),
+days AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS d FROM bounds)
+SELECT CAST(strftime(d, '%Y%m%d') AS INT) AS date_key, d AS date, year(d)::INT AS year, month(d)::INT AS month,
+  day(d)::INT AS day, weekofyear(d)::INT AS iso_week, isodow(d)::INT AS day_of_week, isodow(d) IN (6, 7) AS is_weekend
+FROM days"""

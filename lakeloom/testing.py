@@ -25,6 +25,8 @@ def _norm(v, digits: int):
         return v.isoformat()
     if isinstance(v, (dt.date,)):
         return v.isoformat()
+    if isinstance(v, dict):
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, bool):
