@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files of one table arriving in ``folder`` (``{name}.parquet`` and any later files
-    matching ``{name}*.parquet``), read as a stream with a fixed schema."""
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, file_glob: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files arriving under ``path`` (a folder or a folder glob), read as a stream
+    with a fixed schema; ``file_glob`` keeps only file names matching it."""
+    r = spark.readStream.schema(schema)
+    if file_glob:
+        r = r.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(folder)
+    return r.parquet(path)
+
+
+def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """The files of table ``name`` in a folder of ``{name}.parquet`` tables, as a stream."""
+    return file_stream(spark, folder, schema, f"{name}.parquet", max_files_per_trigger)
 
 
 def run_available(query) -> None:
