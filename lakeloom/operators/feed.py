@@ -36,12 +36,24 @@ HISTORY_SCHEMA = T.StructType([
 HISTORY_COLUMNS = [f.name for f in HISTORY_SCHEMA.fields]
 
 
+def spread(snapshots: DataFrame) -> DataFrame:
+    """Parsing a body is CPU work per row. When the scan yields fewer partitions than
+    the session's parallelism (a few large files), spread the rows by snapshot id; a
+    large input already has many partitions and is left as it is."""
+    if snapshots.isStreaming:
+        return snapshots
+    target = snapshots.sparkSession.sparkContext.defaultParallelism
+    if snapshots.rdd.getNumPartitions() >= target:
+        return snapshots
+    return snapshots.repartition(target, "snapshot_id")
+
+
 def parse_snapshots(snapshots: DataFrame, ok_status: int = 200) -> DataFrame:
     """Snapshot columns plus ``stations``: the array at data.stations, or null when the
     fetch failed or the body is not such a JSON object."""
     doc = F.try_parse_json(F.col("body"))
     stations = F.try_variant_get(doc, "$.data.stations", "array<variant>")
-    return snapshots.select(
+    return spread(snapshots).select(
         "snapshot_id", "feed_url", "fetched_at", "http_status",
         F.when(F.col("http_status") == ok_status, stations).alias("stations"),
     )
@@ -58,46 +70,53 @@ def explode_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _has(key: str):
-    return F.coalesce(F.map_contains_key(F.col("rec"), F.lit(key)), F.lit(False))
-
-
-def _val(key: str):
-    return F.col("rec")[key]
+_VALUE_KEYS = INTEGER_KEYS + OPTIONAL_INTEGER_KEYS + ("is_renting", "is_returning")
 
 
 def classify_records(records: DataFrame, zone: str = "UTC") -> DataFrame:
     """Adds the record's class (``skipped``, ``rejected`` or ``typed``), the reject reason
-    and every typed field of the station history."""
+    and every typed field of the station history. Values are pulled out of the record
+    once, then typed, so each variant is inspected a single time."""
+    staged = records.select(
+        "snapshot_id", "feed_url", "fetched_at", "position",
+        F.map_keys("rec").alias("keys"),
+        *[F.coalesce(F.map_contains_key("rec", F.lit(k)), F.lit(False)).alias(f"has_{k}") for k in _VALUE_KEYS],
+        *[F.col("rec")[k].alias(f"v_{k}") for k in _VALUE_KEYS],
+    )
+    typed = staged.select(
+        "snapshot_id", "feed_url", "fetched_at", "position", "keys",
+        *[F.col(f"has_{k}") for k in _VALUE_KEYS],
+        variant_text(F.col("v_station_id")).alias("station_id_text"),
+        *[variant_integer(F.col(f"v_{k}")).alias(f"i_{k}") for k in INTEGER_KEYS + OPTIONAL_INTEGER_KEYS],
+        variant_flag(F.col("v_is_renting")).alias("is_renting"),
+        variant_flag(F.col("v_is_returning")).alias("is_returning"),
+    )
     has_all = F.lit(True)
     for k in REQUIRED_KEYS:
-        has_all = has_all & _has(k)
-    ints = {k: variant_integer(_val(k)) for k in INTEGER_KEYS + OPTIONAL_INTEGER_KEYS}
+        has_all = has_all & F.col(f"has_{k}")
     reason = F.lit(None).cast("string")
     for k in reversed(OPTIONAL_INTEGER_KEYS):
-        reason = F.when(_has(k) & ints[k].isNull(), F.lit(f"{k}_not_integer")).otherwise(reason)
+        reason = F.when(F.col(f"has_{k}") & F.col(f"i_{k}").isNull(), F.lit(f"{k}_not_integer")).otherwise(reason)
     for k in reversed(INTEGER_KEYS):
-        reason = F.when(ints[k].isNull(), F.lit(f"{k}_not_integer")).otherwise(reason)
+        reason = F.when(F.col(f"i_{k}").isNull(), F.lit(f"{k}_not_integer")).otherwise(reason)
     cls = F.when(~has_all, "skipped").when(reason.isNotNull(), "rejected").otherwise("typed")
-    local = epoch_to_local(ints["last_reported"], zone)
+    local = epoch_to_local(F.col("i_last_reported"), zone)
+    zero = F.lit(0).cast("long")
     capacity = F.try_add(
-        F.try_add(ints["num_bikes_available"], F.coalesce(ints["num_bikes_disabled"], F.lit(0).cast("long"))),
-        F.try_add(ints["num_docks_available"], F.coalesce(ints["num_docks_disabled"], F.lit(0).cast("long"))),
+        F.try_add(F.col("i_num_bikes_available"), F.coalesce(F.col("i_num_bikes_disabled"), zero)),
+        F.try_add(F.col("i_num_docks_available"), F.coalesce(F.col("i_num_docks_disabled"), zero)),
     )
-    return records.select(
-        "snapshot_id", "feed_url", "fetched_at", "position",
-        variant_text(_val("station_id")).alias("station_id_text"),
-        F.size(F.map_keys("rec")).alias("n_keys"),
-        F.map_keys("rec").alias("keys"),
+    return typed.select(
+        "snapshot_id", "feed_url", "fetched_at", "position", "station_id_text",
+        F.size("keys").alias("n_keys"), "keys",
         cls.alias("record_class"),
         F.when(has_all, reason).alias("reason"),
-        ints["station_id"].alias("station_id"),
-        ints["num_bikes_available"].alias("bikes_available"),
-        ints["num_docks_available"].alias("docks_available"),
-        ints["last_reported"].alias("last_reported"),
+        F.col("i_station_id").alias("station_id"),
+        F.col("i_num_bikes_available").alias("bikes_available"),
+        F.col("i_num_docks_available").alias("docks_available"),
+        F.col("i_last_reported").alias("last_reported"),
         capacity.alias("total_capacity"),
-        variant_flag(_val("is_renting")).alias("is_renting"),
-        variant_flag(_val("is_returning")).alias("is_returning"),
+        "is_renting", "is_returning",
         F.date_format(local, REPORT_FORMAT).alias("last_reported_at"),
         local.cast("date").alias("fecha_reporte"),
     )

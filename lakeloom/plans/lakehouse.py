@@ -372,3 +372,85 @@ days AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS d FROM
 SELECT CAST(strftime(d, '%Y%m%d') AS INT) AS date_key, d AS date, year(d)::INT AS year, month(d)::INT AS month,
   day(d)::INT AS day, weekofyear(d)::INT AS iso_week, isodow(d)::INT AS day_of_week, isodow(d) IN (6, 7) AS is_weekend
 FROM days"""
+
+
+def _label_sql(c: str) -> str:
+    return f"NULLIF(lower(trim(regexp_replace(nfc_normalize({c}), '\\s+', ' ', 'g'))), '')"
+
+
+# Unified catalog rows of both shops.
+PRODUCT_CATALOG_SQL = f"""
+WITH u AS (
+  SELECT 'shop_a' AS source, product_code AS code, {_label_sql('category')} AS category_norm,
+    {_label_sql('description')} AS name_norm, list_price::DOUBLE AS price FROM shop_a_products
+  UNION ALL
+  SELECT 'shop_b', sku, {_label_sql("split_part(category_path, '>', 1)")}, {_label_sql('title')}, price_cents / 100.0
+  FROM shop_b_products)
+SELECT source, code,
+  CASE WHEN category_norm IS NOT NULL THEN sha256(category_norm || '|' || COALESCE(name_norm, ''))
+       ELSE sha256(source || ':' || code) END AS product_unified_id,
+  category_norm, name_norm, price FROM u"""
+
+PRODUCT_DIMENSION_SQL = f"""
+WITH c AS ({PRODUCT_CATALOG_SQL})
+SELECT product_unified_id, MIN(category_norm) AS category_norm, MIN(name_norm) AS name_norm,
+  COALESCE(list_sort(list(code) FILTER (WHERE source = 'shop_a')), []) AS shop_a_codes,
+  COALESCE(list_sort(list(code) FILTER (WHERE source = 'shop_b')), []) AS shop_b_skus,
+  COUNT(DISTINCT source)::INT AS n_sources, MIN(price) AS min_price
+FROM c GROUP BY product_unified_id"""
+
+
+def _email_sql(c: str) -> str:
+    return f"NULLIF(lower(regexp_replace(nfc_normalize({c}), '^\\s+|\\s+$', '', 'g')), '')"
+
+
+def _phone_sql(c: str) -> str:
+    d = f"regexp_replace({c}, '[^0-9]', '', 'g')"
+    d2 = f"CASE WHEN length({d}) = 12 AND starts_with({d}, '52') THEN substr({d}, 3) ELSE {d} END"
+    return f"CASE WHEN length({d2}) = 10 THEN {d2} END"
+
+
+def _name_sql(c: str) -> str:
+    swapped = f"CASE WHEN contains({c}, ',') THEN regexp_extract({c}, '^[^,]*,(.*)$', 1) || ' ' || split_part({c}, ',', 1) ELSE {c} END"
+    return f"NULLIF(trim(regexp_replace(lower(strip_accents({swapped})), '\\s+', ' ', 'g')), '')"
+
+
+# Normalized contact keys of every customer record (CRM latest versions and both shops).
+CONTACTS_NORMALIZED_SQL = f"""
+WITH crm AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY crm_id ORDER BY updated_at DESC) AS rn
+                            FROM crm_contacts) WHERE rn = 1)
+SELECT 'crm' AS source, crm_id AS source_id, {_email_sql('email')} AS email_norm, {_phone_sql('phone')} AS phone_norm,
+  {_name_sql("concat_ws(' ', first_name, last_name)")} AS name_norm FROM crm
+UNION ALL
+SELECT 'shop_a', cust_no, {_email_sql('email_address')}, {_phone_sql('phone_number')}, {_name_sql('full_name')} FROM shop_a_customers
+UNION ALL
+SELECT 'shop_b', id, {_email_sql('contact_email')}, {_phone_sql('mobile')}, {_name_sql('name')} FROM shop_b_customers"""
+
+ORPHAN_ORDER_REFERENCES_SQL = STANDARDIZED_CHANGES_CTE + """
+, flags AS (
+  SELECT source, order_id, product_code, source_customer_id,
+    NOT EXISTS (SELECT 1 FROM shop_a_products p WHERE live.source = 'shop_a' AND p.product_code = live.product_code)
+      AND NOT EXISTS (SELECT 1 FROM shop_b_products p WHERE live.source = 'shop_b' AND p.sku = live.product_code) AS missing_product,
+    NOT EXISTS (SELECT 1 FROM shop_a_customers c WHERE live.source = 'shop_a' AND c.cust_no = live.source_customer_id)
+      AND NOT EXISTS (SELECT 1 FROM shop_b_customers c WHERE live.source = 'shop_b' AND c.id = live.source_customer_id) AS missing_customer
+  FROM live)
+SELECT * FROM flags WHERE missing_product OR missing_customer"""
+
+# Connected components of records sharing a normalized email or phone, labelled by the
+# smallest source:source_id; the reachability closure is fine for a test oracle only.
+CUSTOMER_LINKS_CTE = f"""
+WITH RECURSIVE c AS ({CONTACTS_NORMALIZED_SQL}),
+n AS (SELECT source, source_id, source || ':' || source_id::VARCHAR AS node, email_norm, phone_norm FROM c),
+e AS (SELECT a.node AS x, b.node AS y FROM n a JOIN n b ON a.email_norm = b.email_norm
+      UNION SELECT a.node, b.node FROM n a JOIN n b ON a.phone_norm = b.phone_norm),
+r(node, lab) AS (SELECT node, node FROM n UNION SELECT e.y, r.lab FROM r JOIN e ON e.x = r.node),
+links AS (SELECT n.source, n.source_id, MIN(r.lab) AS customer_unified_id FROM n JOIN r USING (node)
+          GROUP BY n.source, n.source_id)"""
+
+CUSTOMER_UNIFICATION_SQL = CUSTOMER_LINKS_CTE + "\nSELECT * FROM links"
+
+CROSS_SOURCE_OVERLAP_SQL = CUSTOMER_LINKS_CTE + """
+, per AS (SELECT customer_unified_id, array_to_string(list_sort(list(DISTINCT source)), '+') AS sources, COUNT(*) AS n
+          FROM links GROUP BY customer_unified_id)
+SELECT sources, (length(sources) - length(replace(sources, '+', '')) + 1)::INT AS n_sources,
+  COUNT(*) AS n_customers, SUM(n) AS n_records FROM per GROUP BY sources"""

@@ -15,6 +15,12 @@ ORACLE_PAIRS = [
     (L.crm_latest_query, L.CRM_LATEST_SQL),
     (L.crm_history_query, L.CRM_HISTORY_SQL),
     (L.date_dimension_query, L.DATE_DIMENSION_SQL),
+    (L.product_catalog_query, L.PRODUCT_CATALOG_SQL),
+    (L.product_dimension_query, L.PRODUCT_DIMENSION_SQL),
+    (L.contacts_query, L.CONTACTS_NORMALIZED_SQL),
+    (L.orphan_references_query, L.ORPHAN_ORDER_REFERENCES_SQL),
+    (L.unification_query, L.CUSTOMER_UNIFICATION_SQL),
+    (L.cross_source_overlap_query, L.CROSS_SOURCE_OVERLAP_SQL),
 ]
 
 
