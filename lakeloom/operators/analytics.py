@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.session import checkpointed
+
 
 def customer_features(consolidated: DataFrame) -> DataFrame:
     c = consolidated.where(F.col("customer_unified_id").isNotNull())
@@ -35,10 +37,10 @@ def cluster_customers(consolidated: DataFrame, k: int = 5, seed: int = 7, max_ro
     from pyspark.ml.feature import VectorAssembler
 
     cols = ["spend", "n_orders"]
-    feats = _standardized(customer_features(consolidated), cols).checkpoint()
+    feats = _standardized(customer_features(consolidated), cols).transform(checkpointed)
     vec = VectorAssembler(inputCols=[f"z_{c}" for c in cols], outputCol="features").transform(feats)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features", predictionCol="cluster").fit(vec)
-    assigned = model.transform(vec).select(*feats.columns, F.col("cluster").cast("int")).checkpoint()
+    assigned = model.transform(vec).select(*feats.columns, F.col("cluster").cast("int")).transform(checkpointed)
     z = [F.col(f"z_{c}") for c in cols]
     for _ in range(max_rounds):
         centres = assigned.groupBy("cluster").agg(*[F.avg(f"z_{c}").alias(f"c_{c}") for c in cols]).collect()
@@ -55,7 +57,7 @@ def cluster_customers(consolidated: DataFrame, k: int = 5, seed: int = 7, max_ro
             arr, F.struct(F.lit(None).cast("int").alias("id"), F.lit(float("inf")).alias("d")),
             lambda acc, s: F.when(dist(s) < acc["d"], F.struct(s["id"].alias("id"), dist(s).alias("d"))).otherwise(acc),
         )["id"]
-        nxt = assigned.select(*feats.columns, best.alias("cluster"), F.col("cluster").alias("_old")).checkpoint()
+        nxt = assigned.select(*feats.columns, best.alias("cluster"), F.col("cluster").alias("_old")).transform(checkpointed)
         moved = nxt.where(F.col("cluster") != F.col("_old")).limit(1).count()
         assigned = nxt.drop("_old")
         if moved == 0:
@@ -79,7 +81,7 @@ def top_customers(consolidated: DataFrame, n: int = 3) -> DataFrame:
 def reachable(edges: DataFrame, seeds: DataFrame, max_hops: int = 4) -> DataFrame:
     """Breadth-first search over the customer-product graph from seed customers: each hop
     joins the frontier to the edges and keeps only nodes not reached before."""
-    visited = seeds.select(F.lit("customer").alias("node_type"), "node_id", F.lit(0).alias("hops")).distinct().checkpoint()
+    visited = seeds.select(F.lit("customer").alias("node_type"), "node_id", F.lit(0).alias("hops")).distinct().transform(checkpointed)
     frontier = visited
     for hop in range(1, max_hops + 1):
         from_customers = frontier.where(F.col("node_type") == "customer").join(
@@ -88,9 +90,9 @@ def reachable(edges: DataFrame, seeds: DataFrame, max_hops: int = 4) -> DataFram
             edges, frontier["node_id"] == edges["product"]).select(F.lit("customer").alias("node_type"), F.col("customer").alias("node_id"))
         nxt = (from_customers.unionByName(from_products).distinct()
                .join(visited, ["node_type", "node_id"], "left_anti")
-               .withColumn("hops", F.lit(hop))).checkpoint()
+               .withColumn("hops", F.lit(hop))).transform(checkpointed)
         if nxt.isEmpty():
             break
-        visited = visited.unionByName(nxt).checkpoint()
+        visited = visited.unionByName(nxt).transform(checkpointed)
         frontier = nxt
     return visited.select("node_type", "node_id", F.col("hops").cast("int"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.text import normalize_email, normalize_person_name, normalize_phone
+from lakeloom.session import checkpointed
 
 CONTACT_COLUMNS = ["source", "source_id", "email_norm", "phone_norm", "name_norm"]
 
@@ -66,6 +67,8 @@ class ResolutionDidNotConverge(RuntimeError):
 def resolve_customers(records: DataFrame, max_rounds: int = 50) -> DataFrame:
     """source, source_id, customer_unified_id: the smallest ``source:source_id`` label of
     the record's connected component under equal non-null email or phone."""
+    # The records are normalized once (Python UDFs) and reused by every round.
+    records = records.select("source", "source_id", "email_norm", "phone_norm").transform(checkpointed)
     nodes = records.select(
         "source", "source_id", F.concat_ws(":", "source", F.col("source_id").cast("string")).alias("node")
     )
@@ -76,19 +79,20 @@ def resolve_customers(records: DataFrame, max_rounds: int = 50) -> DataFrame:
             F.struct(F.lit("phone").alias("kind"), F.col("phone_norm").alias("value")),
         )).alias("k"),
     ).select("node", "k.kind", "k.value").where(F.col("value").isNotNull())
-    edges = keyed.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    edges = keyed.transform(checkpointed)
+    labels = nodes.select("node", F.col("node").alias("label")).transform(checkpointed)
     for _ in range(max_rounds):
         with_label = edges.join(labels, "node")
         key_min = with_label.groupBy("kind", "value").agg(F.min("label").alias("key_label"))
         node_min = edges.join(key_min, ["kind", "value"]).groupBy("node").agg(F.min("key_label").alias("cand"))
         new = (
             labels.join(node_min, "node", "left")
-            .select("node", F.least("label", F.coalesce("cand", "label")).alias("label"))
-            .checkpoint()
+            .select("node", F.least("label", F.coalesce("cand", "label")).alias("label"),
+                    (F.col("cand") < F.col("label")).alias("_moved"))
+            .transform(checkpointed)
         )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
+        changed = new.where(F.col("_moved")).limit(1).count()
+        labels = new.drop("_moved")
         if changed == 0:
             break
     else:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.operators import analytics, cdc, identity, marts, privacy, products
-from lakeloom.session import job_dir
+from lakeloom.session import checkpointed, job_dir
 from lakeloom.sinks import catalog as cat
 from lakeloom.sinks.files import overwrite_parquet
 from lakeloom.sinks.versioned import VersionedTable
@@ -125,7 +125,7 @@ class Lakehouse:
 
     def _get(self, name: str, build) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = build().checkpoint()
+            self._cache[name] = build().transform(checkpointed)
         return self._cache[name]
 
     @property

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeloom.operators import feed
-from lakeloom.session import job_dir
+from lakeloom.session import checkpointed, job_dir
 from lakeloom.sinks.files import append_partitioned, list_data_files, overwrite_parquet
 from lakeloom.sources.tables import read_table
 
@@ -117,7 +117,7 @@ def empty_full_share_query(spark: SparkSession, folder: str) -> DataFrame:
 def partitioned_append_query(spark: SparkSession, folder: str) -> DataFrame:
     """The history rows appended twice to an empty directory, read back."""
     path = job_dir(spark, "station_append", fresh=True)
-    rows = feed.history_rows(typed(spark, folder)).checkpoint()
+    rows = feed.history_rows(typed(spark, folder)).transform(checkpointed)
     append_partitioned(rows, path, PARTITION)
     append_partitioned(rows, path, PARTITION)
     return read_history(spark, path)
@@ -126,7 +126,7 @@ def partitioned_append_query(spark: SparkSession, folder: str) -> DataFrame:
 def empty_batch_write_query(spark: SparkSession, folder: str) -> DataFrame:
     """Each snapshot written as its own batch; counts the files each write added."""
     path = job_dir(spark, "station_batches", fresh=True)
-    recs = typed(spark, folder).select("snapshot_id", *feed.HISTORY_COLUMNS).checkpoint()
+    recs = typed(spark, folder).select("snapshot_id", *feed.HISTORY_COLUMNS).transform(checkpointed)
     counts = {r[0]: r[1] for r in recs.groupBy("snapshot_id").count().toLocalIterator()}
     out = []
     for (sid,) in snapshots(spark, folder).select("snapshot_id").orderBy("snapshot_id").toLocalIterator():
@@ -174,7 +174,7 @@ def load_history_once(spark: SparkSession, snaps: DataFrame, path: str, zone: st
         .agg(F.max_by(payload, order).alias("r"))
         .select("station_id", "last_reported_at", "r.*")
         .select(*LINEAGE_SCHEMA.fieldNames())
-        .checkpoint()
+        .transform(checkpointed)
     )
     (merged.repartition(PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))

@@ -50,3 +50,9 @@ def job_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     """A folder for one job's outputs under the work root; ``fresh`` adds a unique suffix."""
     base = f"{work_root(spark)}/lakeloom/{name}"
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
+
+
+def checkpointed(df):
+    """A reliable checkpoint of ``df`` (lineage cut, data in the shared work folder)."""
+    work_root(df.sparkSession)
+    return df.checkpoint()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lakeloom.operators import cdc
 from lakeloom.sinks.files import list_data_files
 from lakeloom.streaming.sources import run_available
+from lakeloom.session import checkpointed
 
 
 def bronze_stream(stream: DataFrame, path: str, checkpoint: str) -> None:
@@ -53,7 +54,7 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[
         merged = stored.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
     else:
         merged = updates
-    merged.checkpoint().write.mode("overwrite").parquet(path)
+    merged.transform(checkpointed).write.mode("overwrite").parquet(path)
 
 
 def hourly_stream(spark: SparkSession, a_stream: DataFrame, path: str, checkpoint: str, lateness: str = "3 days") -> None:
@@ -87,7 +88,7 @@ def merge_changes(spark: SparkSession, changes: DataFrame, path: str, buckets: i
     if list_data_files(spark, path):
         stored = spark.read.schema(batch.schema).parquet(path).where(F.col("bucket").isin(touched))
         batch = stored.unionByName(batch)
-    folded = cdc.fold_latest(batch, ["source", "order_id"], "change_seq").select(*batch.columns).checkpoint()
+    folded = cdc.fold_latest(batch, ["source", "order_id"], "change_seq").select(*batch.columns).transform(checkpointed)
     (folded.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
 
