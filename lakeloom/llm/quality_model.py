@@ -68,9 +68,11 @@ def pattern_quality(counts: dict[str, int], rounds: int = 100) -> dict[str, floa
     A heuristic that votes is right with one accuracy, whatever the document's class; silence
     says nothing, and both classes are equally likely beforehand. Accuracies start at 0.9.
     """
+    if not counts:
+        return {}
     patterns = sorted(counts)
     n = np.array([counts[p] for p in patterns], float)[:, None]
-    cast = np.array([[{GOOD: 1, POOR: -1, SILENT: 0}[v] for v in p] for p in patterns], float).reshape(len(patterns), -1)
+    cast = np.array([[{GOOD: 1, POOR: -1, SILENT: 0}[v] for v in p] for p in patterns], float)
     right = np.full(cast.shape[1], 0.9)
     for _ in range(rounds):
         good = 1 / (1 + np.exp(-cast @ np.log(right / (1 - right))))
@@ -78,7 +80,7 @@ def pattern_quality(counts: dict[str, int], rounds: int = 100) -> dict[str, floa
         before, right = right, ((n * agrees).sum(axis=0) + 9) / ((n * (cast != 0)).sum(axis=0) + 10)
         if np.abs(right - before).max(initial=0) < 1e-6:
             break
-    return dict(zip(patterns, good.tolist())) if patterns else {}
+    return dict(zip(patterns, good.tolist()))
 
 
 class _Shapes(dict):

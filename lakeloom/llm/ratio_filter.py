@@ -88,7 +88,7 @@ def fit_ratios(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_trusted: int = 20_000,
-    threshold: float = -0.15,
+    threshold: float = -0.3,
 ) -> RatioModel:
     """Count words and pairs of all ``docs``, and of those whose id is in ``trusted_ids``.
 
@@ -112,16 +112,20 @@ def fit_ratios(
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, *totals[:, used])], ["bucket", "every", "trusted"])
 
     counts = rows.mapInArrow(count, "bucket long, every long, trusted long").groupBy("bucket")
-    totals = np.ones((2, 1 << BITS))
+    totals = np.zeros((2, 1 << BITS))
     for row in counts.agg(F.sum("every").alias("every"), F.sum("trusted").alias("trusted")).collect():
         totals[:, row.bucket] += row.every, row.trusted
     return ratio_model(*totals, threshold)
 
 
 def ratio_model(every: np.ndarray, trusted: np.ndarray, threshold: float) -> RatioModel:
-    """The model of positive bucket counts."""
-    ratios = np.log(trusted / trusted.sum()) - np.log(every / every.sum())
-    return RatioModel(ratios.astype(np.float32).tobytes(), threshold)
+    """The model of bucket counts.
+
+    Trusted counts are compared with those expected if trusted text were like the corpus. One
+    added to both keeps buckets of rare words near zero, whatever the size of the corpus.
+    """
+    expected = every * (trusted.sum() / max(1, every.sum()))
+    return RatioModel(np.log((trusted + 1) / (expected + 1)).astype(np.float32).tobytes(), threshold)
 
 
 RULES = (
