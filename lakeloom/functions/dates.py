@@ -41,12 +41,9 @@ def format_regex(fmt: str) -> str:
 
 def parse_local_timestamp(c: str | Column, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> Column:
     """Text to ``timestamp_ntz`` by the first format whose whole pattern matches and that
-    names a real calendar date; anything else is null."""
+    names a real calendar date; anything else is null. The session zone has no part in it."""
     c = col_of(c)
-    parsed = [
-        F.when(c.rlike(format_regex(f)), F.try_to_timestamp(c, F.lit(f)).cast("timestamp_ntz"))
-        for f in formats
-    ]
+    parsed = [utc_wall_clock(parse_utc_instant(c, f)) for f in formats]
     return parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
 
 
@@ -59,6 +56,12 @@ def parse_utc_instant(c: str | Column, fmt: str) -> Column:
     )
 
 
+def utc_wall_clock(ts: str | Column) -> Column:
+    """An instant as ``timestamp_ntz`` in UTC, independent of the session zone."""
+    seconds = F.unix_micros(col_of(ts)).cast("decimal(18,0)") * F.lit("0.000001").cast("decimal(6,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of an instant in UTC, independent of the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(col_of(ts)) / F.lit(86_400_000_000)).cast("int"))

@@ -62,6 +62,8 @@ def cluster_customers(consolidated: DataFrame, k: int = 5, seed: int = 7, max_ro
         assigned = nxt.drop("_old")
         if moved == 0:
             break
+    else:
+        raise RuntimeError(f"clusters did not settle in {max_rounds} rounds")
     return assigned.select("customer_unified_id", "spend", "n_orders", "cluster")
 
 

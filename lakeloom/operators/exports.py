@@ -13,14 +13,12 @@ def json_records(df: DataFrame, keys: list[str] | None = None, digits: int = 10)
     """A ``json`` column with one object per row, keys in column order. Doubles are
     rounded to ``digits`` places, timestamps written as ISO 8601 with milliseconds and
     null values written as null rather than omitted."""
-    fields = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            c = F.round(c, digits)
-        elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-            c = F.date_format(c, ISO_MILLIS)
-        fields.append(c.alias(f.name))
-    js = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    fields = [
+        (F.round(f.name, digits) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name)).alias(f.name)
+        for f in df.schema.fields
+    ]
+    js = F.to_json(F.struct(*fields), {
+        "ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": ISO_MILLIS, "timestampNTZFormat": ISO_MILLIS,
+    })
     keep = [F.col(k) for k in (keys or [])]
     return df.select(*keep, js.alias("json"))

@@ -36,36 +36,28 @@ HISTORY_SCHEMA = T.StructType([
 HISTORY_COLUMNS = [f.name for f in HISTORY_SCHEMA.fields]
 
 
-def spread(snapshots: DataFrame) -> DataFrame:
-    """Parsing a body is CPU work per row. When the scan yields fewer partitions than
-    the session's parallelism (a few large files), spread the rows by snapshot id; a
-    large input already has many partitions and is left as it is."""
-    if snapshots.isStreaming:
-        return snapshots
-    target = snapshots.sparkSession.sparkContext.defaultParallelism
-    if snapshots.rdd.getNumPartitions() >= target:
-        return snapshots
-    return snapshots.repartition(target, "snapshot_id")
-
-
 def parse_snapshots(snapshots: DataFrame, ok_status: int = 200) -> DataFrame:
     """Snapshot columns plus ``stations``: the array at data.stations, or null when the
     fetch failed or the body is not such a JSON object."""
     doc = F.try_parse_json(F.col("body"))
     stations = F.try_variant_get(doc, "$.data.stations", "array<variant>")
-    return spread(snapshots).select(
+    return snapshots.select(
         "snapshot_id", "feed_url", "fetched_at", "http_status",
         F.when(F.col("http_status") == ok_status, stations).alias("stations"),
     )
 
 
-def explode_records(parsed: DataFrame) -> DataFrame:
-    """One row per element of data.stations: snapshot columns, position and ``rec``."""
+def explode_records(parsed: DataFrame, every_snapshot: bool = False) -> DataFrame:
+    """One row per element of data.stations: snapshot columns, position and ``rec``. With
+    ``every_snapshot``, one without elements gives a row with a null position, and ``http_status``
+    and ``parsed`` are added."""
+    more = ["http_status", F.col("stations").isNotNull().alias("parsed")] if every_snapshot else []
+    elements = F.posexplode_outer("stations") if every_snapshot else F.posexplode("stations")
     return parsed.select(
-        "snapshot_id", "feed_url", "fetched_at",
-        F.posexplode("stations").alias("position", "_el"),
+        "snapshot_id", "feed_url", "fetched_at", *more, elements.alias("position", "_el"),
     ).select(
-        "snapshot_id", "feed_url", "fetched_at", F.col("position").cast("int"),
+        "snapshot_id", "feed_url", "fetched_at", *(["http_status", "parsed"] if every_snapshot else []),
+        F.col("position").cast("int"),
         F.try_variant_get("_el", "$", "map<string,variant>").alias("rec"),
     )
 
@@ -77,14 +69,15 @@ def classify_records(records: DataFrame, zone: str = "UTC") -> DataFrame:
     """Adds the record's class (``skipped``, ``rejected`` or ``typed``), the reject reason
     and every typed field of the station history. Values are pulled out of the record
     once, then typed, so each variant is inspected a single time."""
+    more = [c for c in ("http_status", "parsed") if c in records.columns]
     staged = records.select(
-        "snapshot_id", "feed_url", "fetched_at", "position",
+        "snapshot_id", "feed_url", "fetched_at", *more, "position",
         F.map_keys("rec").alias("keys"),
         *[F.coalesce(F.map_contains_key("rec", F.lit(k)), F.lit(False)).alias(f"has_{k}") for k in _VALUE_KEYS],
         *[F.col("rec")[k].alias(f"v_{k}") for k in _VALUE_KEYS],
     )
     typed = staged.select(
-        "snapshot_id", "feed_url", "fetched_at", "position", "keys",
+        "snapshot_id", "feed_url", "fetched_at", *more, "position", "keys",
         *[F.col(f"has_{k}") for k in _VALUE_KEYS],
         variant_text(F.col("v_station_id")).alias("station_id_text"),
         *[variant_integer(F.col(f"v_{k}")).alias(f"i_{k}") for k in INTEGER_KEYS + OPTIONAL_INTEGER_KEYS],
@@ -107,7 +100,7 @@ def classify_records(records: DataFrame, zone: str = "UTC") -> DataFrame:
         F.try_add(F.col("i_num_docks_available"), F.coalesce(F.col("i_num_docks_disabled"), zero)),
     )
     return typed.select(
-        "snapshot_id", "feed_url", "fetched_at", "position", "station_id_text",
+        "snapshot_id", "feed_url", "fetched_at", *more, "position", "station_id_text",
         F.size("keys").alias("n_keys"), "keys",
         cls.alias("record_class"),
         F.when(has_all, reason).alias("reason"),
@@ -117,7 +110,7 @@ def classify_records(records: DataFrame, zone: str = "UTC") -> DataFrame:
         F.col("i_last_reported").alias("last_reported"),
         capacity.alias("total_capacity"),
         "is_renting", "is_returning",
-        F.date_format(local, REPORT_FORMAT).alias("last_reported_at"),
+        local.cast("string").alias("last_reported_at"),
         local.cast("date").alias("fecha_reporte"),
     )
 
@@ -151,21 +144,12 @@ def history_rows(typed: DataFrame) -> DataFrame:
 
 def snapshot_quality(snapshots: DataFrame, zone: str = "UTC") -> DataFrame:
     """Per stored fetch: parsed or not, and records kept, skipped and rejected."""
-    parsed = parse_snapshots(snapshots)
-    per = (
-        classify_records(explode_records(parsed), zone)
-        .groupBy("snapshot_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_records"),
-            F.count_if(F.col("record_class") == "skipped").alias("n_skipped"),
-            F.count_if(F.col("record_class") == "rejected").alias("n_rejected"),
-            F.count_if(F.col("record_class") == "typed").alias("n_typed"),
-        )
+    records = classify_records(explode_records(parse_snapshots(snapshots), every_snapshot=True), zone)
+    found = F.col("position").isNotNull()
+    return records.groupBy("snapshot_id", "feed_url", "http_status", "parsed").agg(
+        F.count("position").alias("n_records"),
+        *[F.count_if(found & (F.col("record_class") == c)).alias(f"n_{c}") for c in ("skipped", "rejected", "typed")],
     )
-    counts = ["n_records", "n_skipped", "n_rejected", "n_typed"]
-    return parsed.select("snapshot_id", "feed_url", "http_status", F.col("stations").isNotNull().alias("parsed")).join(
-        per, "snapshot_id", "left"
-    ).select("snapshot_id", "feed_url", "http_status", "parsed", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
 
 
 def key_frequency(snapshots: DataFrame) -> DataFrame:

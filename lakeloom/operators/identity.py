@@ -10,7 +10,7 @@ not settle within a bound."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.text import normalize_email, normalize_person_name, normalize_phone
@@ -28,10 +28,22 @@ def latest_crm_contacts(crm: DataFrame) -> DataFrame:
     )
 
 
+def contact_changes(crm: DataFrame) -> DataFrame:
+    """Change events of CRM contacts: ``insert`` for a contact's first version, then ``update`` with the
+    names of the fields that differ from the version before, or ``no_change``. Repeated rows of
+    overlapping export pages are one version; values compare exactly, and null equals null."""
+    fields = [c for c in crm.columns if c not in ("crm_id", "updated_at", "extracted_at")]
+    versions = crm.dropDuplicates(["crm_id", "updated_at"]).select("crm_id", "updated_at", F.struct(*fields).alias("now"))
+    before = F.lag("now").over(Window.partitionBy("crm_id").orderBy("updated_at"))
+    rows = versions.withColumn("before", before)
+    changed = F.array(*[F.when(~F.col(f"now.{c}").eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in fields])
+    changed = F.when(F.col("before").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(changed))
+    event = F.when(F.col("before").isNull(), "insert").when(F.size("changed_fields") > 0, "update").otherwise("no_change")
+    return rows.withColumn("changed_fields", changed).select("crm_id", "updated_at", event.alias("event"), "changed_fields")
+
+
 def contact_history(crm: DataFrame) -> DataFrame:
     """One validity interval per contact version (slowly changing history)."""
-    from pyspark.sql import Window
-
     versions = crm.dropDuplicates(["crm_id", "updated_at"])
     nxt = F.lead("updated_at").over(Window.partitionBy("crm_id").orderBy("updated_at"))
     return versions.select(

@@ -20,6 +20,12 @@ def consolidate(live: DataFrame, links: DataFrame, catalog: DataFrame) -> DataFr
     )
 
 
+def with_products(live: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Live orders with product_unified_id, for reports that need no customers."""
+    cat = catalog.select("source", F.col("code").alias("product_code"), "product_unified_id")
+    return live.join(cat, ["source", "product_code"], "left")
+
+
 def customer_dimension(links: DataFrame, contacts: DataFrame, crm_latest: DataFrame) -> DataFrame:
     """One row per unified customer: membership, smallest contact keys and the CRM profile
     of its most recently updated CRM record."""
@@ -121,25 +127,12 @@ def monthly_channel_revenue(live: DataFrame) -> DataFrame:
     return agg.select(level.alias("level"), "month", "source", "channel", "n_orders", "revenue")
 
 
-def daily_active_customers(consolidated: DataFrame, rsd: float = 0.01, exact_below: int = 150) -> DataFrame:
-    """Approximate distinct customers per UTC day (HyperLogLog++). Days whose estimate is
-    small are recounted exactly from their distinct (day, customer) pairs, which are few
-    by construction, so small counts are exact."""
-    c = consolidated.where(F.col("customer_unified_id").isNotNull() & F.col("ordered_at").isNotNull()).select(
-        utc_date("ordered_at").alias("day"), "customer_unified_id"
-    )
-    approx = c.groupBy("day").agg(
-        F.count(F.lit(1)).alias("n_orders"),
-        F.approx_count_distinct("customer_unified_id", rsd).alias("approx"),
-    )
-    small = approx.where(F.col("approx") <= exact_below).select("day")
-    exact = (
-        c.join(small, "day", "left_semi").distinct()
-        .groupBy("day").agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return approx.join(exact, "day", "left").select(
-        "day", "n_orders", F.coalesce("exact", "approx").cast("long").alias("approx_customers")
-    )
+def daily_active_customers(consolidated: DataFrame) -> DataFrame:
+    """Orders and distinct customers per UTC day. Orders are reduced to (day, customer) pairs
+    first, so a busy customer or day is combined before it is counted."""
+    c = consolidated.where(F.col("customer_unified_id").isNotNull() & F.col("ordered_at").isNotNull())
+    pairs = c.groupBy(utc_date("ordered_at").alias("day"), "customer_unified_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("day").agg(F.sum("n").alias("n_orders"), F.count(F.lit(1)).alias("approx_customers"))
 
 
 def cross_source_overlap(links: DataFrame) -> DataFrame:

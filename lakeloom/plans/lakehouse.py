@@ -45,7 +45,11 @@ def shop_b_current_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return cdc.live_orders(cdc.current_state(standardized_changes(spark, folder)))
+    """Current orders of both shops. The raw changes are folded first, so that only each order's last
+    change is parsed and cleaned."""
+    a = cdc.fold_latest(_t(spark, folder, "shop_a_changes"), ["order_id"], "lsn")
+    b = cdc.fold_latest(_t(spark, folder, "shop_b_changes").drop("lsn"), ["id"], "change_id")
+    return cdc.live_orders(cdc.standardize_shop_a(a).unionByName(cdc.standardize_shop_b(b)))
 
 
 def orders_current_state_job(spark: SparkSession, changes: DataFrame, path: str) -> DataFrame:
@@ -79,6 +83,13 @@ def crm_history_query(spark: SparkSession, folder: str) -> DataFrame:
     return crm_history_job(spark, _t(spark, folder, "crm_contacts"), job_dir(spark, "crm_history", fresh=True))
 
 
+def crm_change_events_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The pulled export is stored once; change events are derived from the stored pages."""
+    path = job_dir(spark, "crm_pages", fresh=True)
+    overwrite_parquet(_t(spark, folder, "crm_contacts"), path)
+    return identity.contact_changes(spark.read.parquet(path))
+
+
 def contacts_query(spark: SparkSession, folder: str) -> DataFrame:
     return identity.contact_records(
         crm_latest_query(spark, folder), _t(spark, folder, "shop_a_customers"), _t(spark, folder, "shop_b_customers")
@@ -188,7 +199,7 @@ def sales_mart_job(spark: SparkSession, lh: Lakehouse, out_dir: str, schema: str
     }
     cat.create_schema(spark, schema, out_dir)
     fact_path = f"{out_dir}/sales_fact"
-    fact.repartition("date_key").write.mode("overwrite").partitionBy("date_key").parquet(fact_path)
+    fact.hint("rebalance", "date_key").write.mode("overwrite").partitionBy("date_key").parquet(fact_path)
     cat.register_parquet_table(spark, schema, "sales_fact", fact_path, fact.schema, partition_by=["date_key"])
     for name, df in dims.items():
         overwrite_parquet(df, f"{out_dir}/{name}")
@@ -249,7 +260,7 @@ def rolling_spend_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_products_query(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return marts.top_products(Lakehouse(spark, folder).consolidated, k)
+    return marts.top_products(marts.with_products(live_orders(spark, folder), product_catalog(spark, folder)), k)
 
 
 def monthly_channel_revenue_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 
 from lakeloom.operators import feed
 from lakeloom.session import checkpointed, job_dir
-from lakeloom.sinks.files import append_partitioned, list_data_files, overwrite_parquet
+from lakeloom.sinks.files import append_partitioned, overwrite_parquet, path_exists
+from lakeloom.sources.http import fetch_requests, response_error
 from lakeloom.sources.tables import read_table
 
 TABLE = "station_snapshots"
@@ -46,7 +47,12 @@ def required_keys_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_typed_query(spark: SparkSession, folder: str) -> DataFrame:
-    return typed(spark, folder).select("snapshot_id", "position", "station_id", "bikes_available", "docks_available")
+    """Typed counts per record; records with unusable values are written to a reject table."""
+    recs = records(spark, folder).where(F.col("record_class") != "skipped").select(
+        "snapshot_id", "position", "station_id", "bikes_available", "docks_available", "record_class", "reason"
+    ).transform(checkpointed)
+    write_rejects(recs, job_dir(spark, "station_typed", fresh=True) + "/rejects")
+    return recs.where(F.col("record_class") == "typed").drop("record_class", "reason")
 
 
 def report_time_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,22 +87,50 @@ def stale_reports_query(spark: SparkSession, folder: str, threshold_seconds: int
     return feed.stale_reports(typed(spark, folder), threshold_seconds)
 
 
+def stored_response(request, timeout: float) -> tuple[int, str]:
+    """A transport that answers a request with the response stored in its own row."""
+    return request.http_status, request.body
+
+
+def fetch_replay_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored fetch replayed through the fetch step, without a network."""
+    snaps = snapshots(spark, folder)
+    answers = fetch_requests(snaps.select("snapshot_id", "http_status", "body"), "snapshot_id", stored_response, timeout=30.0, retries=0)
+    return snaps.select("snapshot_id", "feed_url").join(answers, F.col("snapshot_id") == F.col("id")).select(
+        "snapshot_id", "feed_url", F.col("status").alias("http_status"), "body", response_error("status", "body").alias("error"))
+
+
 # ------------------------------------------------------------------ history jobs
 
+def write_rejects(records: DataFrame, path: str) -> None:
+    overwrite_parquet(records.where(F.col("record_class") == "rejected").select("snapshot_id", "position", "reason"), path)
+
+
 def station_history_job(spark: SparkSession, snaps: DataFrame, history_path: str, rejects_path: str,
-                        zone: str = "UTC") -> DataFrame:
+                        zone: str = "UTC") -> dict[str, int]:
     """One batch of snapshots appended to the partitioned history (explicit schema, one
     file per date per write, nothing for an empty batch); rejected records are written
-    beside it. Returns the rows of this batch."""
-    recs = feed.station_records(snaps, zone)
-    rejects = recs.where(F.col("record_class") == "rejected").select("snapshot_id", "position", "reason")
-    overwrite_parquet(rejects, rejects_path)
-    rows = feed.history_rows(recs.where(F.col("record_class") == "typed"))
-    append_partitioned(rows, history_path, PARTITION)
-    return rows
+    beside it. Bodies are parsed once, into a checkpoint of the small typed rows. Returns
+    counts: records ``typed``, ``rejected`` and ``skipped``, and ``unparseable`` snapshots."""
+    parsed = feed.explode_records(feed.parse_snapshots(snaps), every_snapshot=True)
+    recs = feed.classify_records(parsed, zone).select(
+        "snapshot_id", "parsed", "position", "record_class", "reason", *feed.HISTORY_COLUMNS
+    ).transform(checkpointed)
+    found = recs.where(F.col("position").isNotNull())
+    counts = {c: 0 for c in ("typed", "rejected", "skipped")}
+    counts |= {r[0]: r[1] for r in found.groupBy("record_class").count().collect()}
+    counts["unparseable"] = recs.where(~F.col("parsed")).count()
+    write_rejects(found, rejects_path)
+    if counts["typed"]:
+        rows = feed.history_rows(found.where(F.col("record_class") == "typed"))
+        append_partitioned(rows, history_path, PARTITION, skip_empty=False)
+    return counts
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
+    """The stored history; without rows if nothing was ever written."""
+    if not path_exists(spark, history_path):
+        return spark.createDataFrame([], feed.HISTORY_SCHEMA)
     return spark.read.schema(feed.HISTORY_SCHEMA).parquet(history_path).select(*feed.HISTORY_COLUMNS)
 
 
@@ -123,22 +157,25 @@ def partitioned_append_query(spark: SparkSession, folder: str) -> DataFrame:
     return read_history(spark, path)
 
 
+def write_per_snapshot(typed_rows: DataFrame, path: str) -> None:
+    """Each snapshot's history rows as a batch directory of their own, one file per report date.
+    All batches are written by one job; a snapshot without rows leaves no directory."""
+    rows = typed_rows.select(F.col("snapshot_id").alias("batch"), *feed.HISTORY_COLUMNS)
+    rows.repartition("batch", PARTITION).write.partitionBy("batch", PARTITION).parquet(path)
+
+
 def empty_batch_write_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Each snapshot written as its own batch; counts the files each write added."""
+    """Rows and files that each snapshot's own batch added, read back from storage."""
     path = job_dir(spark, "station_batches", fresh=True)
-    recs = typed(spark, folder).select("snapshot_id", *feed.HISTORY_COLUMNS).transform(checkpointed)
-    counts = {r[0]: r[1] for r in recs.groupBy("snapshot_id").count().toLocalIterator()}
-    out = []
-    for (sid,) in snapshots(spark, folder).select("snapshot_id").orderBy("snapshot_id").toLocalIterator():
-        n_rows = counts.get(sid, 0)
-        added = 0
-        if n_rows:
-            before = len(list_data_files(spark, path))
-            batch = recs.where(F.col("snapshot_id") == sid).select(*feed.HISTORY_COLUMNS)
-            append_partitioned(batch, path, PARTITION, skip_empty=False)
-            added = len(list_data_files(spark, path)) - before
-        out.append((sid, n_rows, added))
-    return spark.createDataFrame(out, "snapshot_id long, n_rows long, n_files long")
+    write_per_snapshot(typed(spark, folder), path)
+    schema = T.StructType([T.StructField("batch", T.LongType()), *feed.HISTORY_SCHEMA.fields])
+    stored = spark.read.schema(schema).parquet(path).groupBy("batch").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("_metadata.file_path").alias("n_files")
+    )
+    ids = snapshots(spark, folder).select("snapshot_id")
+    return ids.join(stored, ids["snapshot_id"] == stored["batch"], "left").select(
+        "snapshot_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_rows", "n_files")]
+    )
 
 
 # ------------------------------------------------------------------ rerun-safe history
@@ -150,34 +187,28 @@ LINEAGE_SCHEMA = T.StructType(
 )
 
 
-def load_history_once(spark: SparkSession, snaps: DataFrame, path: str, zone: str = "UTC") -> None:
-    """Load snapshots into a history that keeps each (station_id, last_reported_at) once:
-    the row from the latest fetch (then greater snapshot id, then smaller position) wins.
-
-    Only the report dates present in the batch are rewritten (dynamic partition
-    overwrite); a key always maps to one date, so other dates cannot change. The merged
-    rows are checkpointed before the overwrite because they are read from the same path."""
-    new = feed.typed_records(snaps, zone).select(*[f.name for f in LINEAGE_SCHEMA.fields])
-    if new.isEmpty():
-        return
-    merged_input = new
-    existing = [p for p in list_data_files(spark, path)]
-    if existing:
-        stored = spark.read.schema(LINEAGE_SCHEMA).parquet(path)
-        dates = new.select(PARTITION).distinct()
-        touched = stored.join(F.broadcast(dates), stored[PARTITION].eqNullSafe(dates[PARTITION]), "left_semi")
-        merged_input = touched.unionByName(new)
+def _first_reports(rows: DataFrame) -> DataFrame:
+    """Each (station_id, last_reported_at) once: the latest fetch wins, then the greater snapshot
+    id, then the smaller position."""
     order = F.struct(F.col("fetched_at"), F.col("snapshot_id"), -F.col("position"))
-    payload = F.struct(*[c for c in LINEAGE_SCHEMA.fieldNames() if c not in ("station_id", "last_reported_at")])
-    merged = (
-        merged_input.groupBy("station_id", "last_reported_at")
-        .agg(F.max_by(payload, order).alias("r"))
-        .select("station_id", "last_reported_at", "r.*")
-        .select(*LINEAGE_SCHEMA.fieldNames())
-        .transform(checkpointed)
-    )
-    (merged.repartition(PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(path))
+    names = LINEAGE_SCHEMA.fieldNames()
+    payload = F.struct(*[c for c in names if c not in ("station_id", "last_reported_at")])
+    return rows.groupBy("station_id", "last_reported_at").agg(F.max_by(payload, order).alias("r")).select(
+        "station_id", "last_reported_at", "r.*").select(*names)
+
+
+def load_history_once(spark: SparkSession, snaps: DataFrame, path: str, load: str = "all", zone: str = "UTC") -> None:
+    """Store the reports of one load in a directory of its own, partitioned by report date.
+
+    Running a load again replaces what the same load stored and nothing else, so a failed write is
+    mended by a rerun. ``read_history_once`` keeps each report once over all loads."""
+    new = feed.typed_records(snaps, zone).select(*LINEAGE_SCHEMA.fieldNames())
+    (_first_reports(new).hint("rebalance", PARTITION).write.mode("overwrite")
+     .partitionBy(PARTITION).parquet(f"{path}/load={load}"))
+
+
+def read_history_once(spark: SparkSession, path: str) -> DataFrame:
+    return _first_reports(spark.read.schema(LINEAGE_SCHEMA).parquet(path)).select(*feed.HISTORY_COLUMNS)
 
 
 def rerun_safe_history_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,4 +217,4 @@ def rerun_safe_history_query(spark: SparkSession, folder: str) -> DataFrame:
     snaps = snapshots(spark, folder)
     load_history_once(spark, snaps, path)
     load_history_once(spark, snaps, path)
-    return spark.read.schema(LINEAGE_SCHEMA).parquet(path).select(*feed.HISTORY_COLUMNS)
+    return read_history_once(spark, path)

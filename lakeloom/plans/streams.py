@@ -49,7 +49,7 @@ def orders_silver_stream_query(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_sales_stream_query(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "cdc_hourly", fresh=True)
     scdc.hourly_stream(spark, _stream(spark, folder, "shop_a_changes"), f"{out}/windows", f"{out}/_cp")
-    return spark.read.parquet(f"{out}/windows")
+    return scdc.read_hourly(spark, f"{out}/windows")
 
 
 def orders_state_stream_query(spark: SparkSession, folder: str) -> DataFrame:

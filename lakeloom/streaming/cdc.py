@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.operators import cdc
-from lakeloom.sinks.files import list_data_files
 from lakeloom.streaming.sources import run_available
-from lakeloom.session import checkpointed
 
 
 def bronze_stream(stream: DataFrame, path: str, checkpoint: str) -> None:
@@ -45,63 +43,42 @@ def hourly_created(a_stream: DataFrame, lateness: str = "3 days") -> DataFrame:
              "n_created", "created_amount")
 
 
-def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[str]) -> None:
-    """Replace the rows of ``keys`` present in ``updates`` in a Parquet table, keeping the
-    rest. The merged result is checkpointed before it overwrites the table it was read
-    from."""
-    if list_data_files(spark, path):
-        stored = spark.read.parquet(path)
-        merged = stored.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    else:
-        merged = updates
-    merged.transform(checkpointed).write.mode("overwrite").parquet(path)
+def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch to a directory of its own. A replayed batch replaces its own rows only, so
+    a write that fails midway loses nothing that was stored before."""
+    batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
 def hourly_stream(spark: SparkSession, a_stream: DataFrame, path: str, checkpoint: str, lateness: str = "3 days") -> None:
-    """Update-mode windows merged by window start into a table after every trigger, so
-    windows still open when the input ends are final too and a replayed trigger
-    rewrites the same rows."""
+    """Update-mode windows, stored per trigger, so windows still open when the input ends are
+    there too. ``read_hourly`` gives each window as its last trigger left it."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(spark, batch, path, ["window_start"])
+        write_batch(batch, path, batch_id)
 
     q = (hourly_created(a_stream, lateness).writeStream.outputMode("update").foreachBatch(merge)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_available(q)
 
 
-STATE_BUCKETS = 64
-
-
-def merge_changes(spark: SparkSession, changes: DataFrame, path: str, buckets: int = STATE_BUCKETS) -> None:
-    """Merge standardized changes into the stored state (tombstones included).
-
-    The state is hash-bucketed by key; only buckets the batch touches are read, folded
-    with the batch (greater commit order wins, deletes stay as tombstones) and rewritten
-    with dynamic partition overwrite. Folding is a maximum, so replaying a batch changes
-    nothing."""
-    bucket = F.pmod(F.xxhash64("source", "order_id"), F.lit(buckets)).cast("int")
-    batch = changes.select(*cdc.CHANGE_SCHEMA.fieldNames()).withColumn("bucket", bucket)
-    touched = [r[0] for r in batch.select("bucket").distinct().collect()]  # at most ``buckets`` values
-    if not touched:
-        return
-    if list_data_files(spark, path):
-        stored = spark.read.schema(batch.schema).parquet(path).where(F.col("bucket").isin(touched))
-        batch = stored.unionByName(batch)
-    folded = cdc.fold_latest(batch, ["source", "order_id"], "change_seq").select(*batch.columns).transform(checkpointed)
-    (folded.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+def read_hourly(spark: SparkSession, path: str) -> DataFrame:
+    """The newest row of every window."""
+    rows = spark.read.parquet(path)
+    newest = cdc.fold_latest(rows, ["window_start"], "batch")
+    return newest.select("window_start", "window_end", "n_created", "created_amount")
 
 
 def state_merge_stream(spark: SparkSession, a_stream: DataFrame, b_stream: DataFrame, path: str, checkpoint: str) -> None:
+    """Fold each batch of changes by key and store it. The state is the fold over all batches
+    (greater commit order wins, deletes stay as tombstones), so a replay changes nothing."""
     std = cdc.standardize_shop_a(a_stream).unionByName(cdc.standardize_shop_b(b_stream))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_changes(spark, batch, path)
+        write_batch(cdc.current_state(batch).select(*cdc.CHANGE_SCHEMA.fieldNames()), path, batch_id)
 
     q = std.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_available(q)
 
 
 def read_live_state(spark: SparkSession, path: str) -> DataFrame:
-    return cdc.live_orders(spark.read.parquet(path))
+    return cdc.live_orders(cdc.current_state(spark.read.parquet(path).drop("batch")))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lakeloom.sinks.files import hadoop_fs
+
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -20,12 +22,21 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, file_glob:
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The files of table ``name`` in a folder of ``{name}.parquet`` tables, as a stream."""
+    """Table ``name`` of a folder of ``{name}.parquet`` tables as a stream. A table is one file or a
+    folder of part files."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    fs, p = hadoop_fs(spark, path)
+    if fs.getFileStatus(p).isDirectory():
+        return file_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
     return file_stream(spark, folder, schema, f"{name}.parquet", max_files_per_trigger)
 
 
 def run_available(query) -> None:
-    """Wait for an availableNow query and surface its failure."""
+    """Wait for an availableNow query and surface its failure. Rows that came too late for the
+    watermark would be missing from the result, so they fail the run too."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    late = sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"])
+    if late:
+        raise RuntimeError(f"{late} rows arrived behind the watermark; allow more lateness or read them in order")

@@ -23,7 +23,7 @@ BASE = {"station_id": "1", "num_bikes_available": 5, "num_docks_available": 10,
 def test_empty_and_bad_payloads_give_no_rows(spark):
     bodies = ["{}", '{"data":{}}', doc(), '{"data":{"stations":[{"a":1}', "[1,2]", None, "", "<html>x</html>"]
     assert feed.station_records(snaps(spark, bodies)).count() == 0
-    q = feed.snapshot_quality(snaps(spark, bodies)).collect()
+    q = feed.snapshot_quality(snaps(spark, bodies)).orderBy("snapshot_id").collect()
     assert all(r.n_records == 0 for r in q) and [r.parsed for r in q][:3] == [False, False, True]
 
 
@@ -87,8 +87,9 @@ def test_rerun_safe_load(spark, scratch):
     path = f"{scratch}/once"
     S.load_history_once(spark, s, path)
     S.load_history_once(spark, s, path)
-    rows = spark.read.schema(S.LINEAGE_SCHEMA).parquet(path).collect()
-    assert len(rows) == 1 and rows[0].snapshot_id == 2 and rows[0].bikes_available == 9
+    S.load_history_once(spark, snaps(spark, [doc(dict(BASE, num_bikes_available=9))]), path, load="later")
+    rows = S.read_history_once(spark, path).collect()
+    assert len(rows) == 1 and rows[0].bikes_available == 9
 
 
 def test_odd_snapshots_counts_add_up(spark, odd):

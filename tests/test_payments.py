@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.operators import payments as P
 from lakeloom.plans import payments as PP
-from lakeloom.testing import diff, duckdb_rows, spark_rows
+from tests.comparison import diff, duckdb_rows, spark_rows
 from tests.conftest import TABLES
 
 ORACLE_PAIRS = [

@@ -4,7 +4,7 @@ from lakeloom.plans import payments as PP
 from lakeloom.plans import streams as SP
 from lakeloom.streaming import payments as spay
 from lakeloom.streaming.sources import file_stream
-from lakeloom.testing import spark_rows
+from tests.comparison import spark_rows
 
 
 def test_payment_stream_with_restart_equals_batch(spark, sf001, scratch):
