@@ -42,6 +42,7 @@ class WordEncoder:
             self.normalize = normalizer.normalize_str if normalizer else str
             self.lowers = normalizer is not None and normalizer.normalize_str("aZ'") == "az'"
             self.pieces = regex.compile(steps[0]["pattern"]["Regex"]).findall
+            self.keeps_letters = self.pieces("aé汉z") == ["aé汉z"]
             self.piece = Tokenizer.from_file(path)
             self.piece.normalizer = None
             self.piece.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -53,8 +54,7 @@ class WordEncoder:
         if not self.by_word:
             return _packed(self.whole.encode(text, add_special_tokens=False).ids)
         words = text.replace("\n", " ").split(" ")
-        known = self.known
-        found = [known.get(w) for w in words]
+        found = list(map(self.known.get, words))
         if None in found:
             found = [self._word(w) if x is None else x for w, x in zip(words, found)]
         return b"".join(found)
@@ -66,9 +66,9 @@ class WordEncoder:
         if any(s in word for s in self.specials):
             return _packed(self.whole.encode(word, add_special_tokens=False).ids)
         plain = word.lower() if self.lowers and word.isascii() else self.normalize(word)
-        pieces = self.pieces(plain)
+        pieces = [plain] if self.keeps_letters and plain.isalpha() else self.pieces(plain)
         if pieces == [word]:
-            ids = _packed(self.piece.encode(word, add_special_tokens=False).ids)
+            ids = self._piece(word)
         else:
             ids = b"".join([self._word(p) for p in pieces])
         if len(self.known) < self.remember:
@@ -81,6 +81,13 @@ class WordEncoder:
         return ids
 
 
+    def _piece(self, piece: str) -> bytes:
+        if piece.isascii() and piece.isprintable():
+            # Byte-level spelling leaves these characters as they are.
+            return _packed([t.id for t in self.piece.model.tokenize(piece)])
+        return _packed(self.piece.encode(piece, add_special_tokens=False).ids)
+
+
 def _packed(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
