@@ -80,7 +80,6 @@ class WordEncoder:
                 self.unheld = 0
         return ids
 
-
     def _piece(self, piece: str) -> bytes:
         if piece.isascii() and piece.isprintable():
             # Byte-level spelling leaves these characters as they are.
