@@ -2,10 +2,21 @@
 
 import functools
 import json
+import re
 from array import array
+from codecs import charmap_decode
+from collections.abc import Callable
+from itertools import count
 
 import regex
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
+
+#: Finds a character from U+0300 on. Below it, normal forms change nothing and lower-casing is one character at a time.
+BEYOND_LATIN = re.compile("[^\\x00-\\u02ff]").search
+
+#: Byte-level tokenizers spell each byte as a letter: itself if it prints, else the next one from U+0100 on.
+_unprinted = count(256)
+BYTE_LETTERS = "".join([chr(b) if chr(b).isprintable() and b != 32 else chr(next(_unprinted)) for b in range(256)])
 
 
 class WordEncoder:
@@ -25,9 +36,7 @@ class WordEncoder:
             config = json.load(f)
         self.whole = Tokenizer.from_file(path)
         self.specials = [t["content"] for t in config["added_tokens"]]
-        self.remember = remember
-        self.known: dict[str, bytes] = {}
-        self.unheld = 0
+        self.known = _Known(self.encode_word, remember)
         steps = (config["pre_tokenizer"] or {}).get("pretokenizers", [{}])
         self.by_word = (
             [s.get("type") for s in steps] == ["Split", "ByteLevel"]
@@ -38,14 +47,12 @@ class WordEncoder:
             and not self.whole.encode("a \n\t b", add_special_tokens=False).ids[2:]
         )
         if self.by_word:
+            self.tokenize = self.whole.model.tokenize
             normalizer = self.whole.normalizer
             self.normalize = normalizer.normalize_str if normalizer else str
-            self.lowers = normalizer is not None and normalizer.normalize_str("aZ'") == "az'"
+            self.lowers = normalizer is not None and normalizer.normalize_str("aZ'É") == "az'é"
             self.pieces = regex.compile(steps[0]["pattern"]["Regex"]).findall
             self.keeps_letters = self.pieces("aé汉z") == ["aé汉z"]
-            self.piece = Tokenizer.from_file(path)
-            self.piece.normalizer = None
-            self.piece.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text``, four bytes each; none for a null text."""
@@ -53,39 +60,46 @@ class WordEncoder:
             return b""
         if not self.by_word:
             return _packed(self.whole.encode(text, add_special_tokens=False).ids)
-        words = text.replace("\n", " ").split(" ")
-        found = list(map(self.known.get, words))
-        if None in found:
-            found = [self._word(w) if x is None else x for w, x in zip(words, found)]
-        return b"".join(found)
-
-    def _word(self, word: str) -> bytes:
-        ids = self.known.get(word)
-        if ids is not None:
-            return ids
-        if any(s in word for s in self.specials):
+        if self.lowers and not BEYOND_LATIN(text):
+            lower = text.lower()
+            # Lower-casing must not turn other text into a special token.
+            if not any(s in lower for s in self.specials):
+                text = lower
+        return b"".join(map(self.known.__getitem__, text.replace("\n", " ").split(" ")))
+
+    def encode_word(self, word: str) -> bytes:
+        """The ids of a text without blanks, by the tokenizer."""
+        if "<" in word and any(s in word for s in self.specials):
             return _packed(self.whole.encode(word, add_special_tokens=False).ids)
-        plain = word.lower() if self.lowers and word.isascii() else self.normalize(word)
-        pieces = [plain] if self.keeps_letters and plain.isalpha() else self.pieces(plain)
-        if pieces == [word]:
-            ids = self._piece(word)
+        if not self.lowers or BEYOND_LATIN(word):
+            plain = self.normalize(word)
         else:
-            ids = b"".join([self._word(p) for p in pieces])
-        if len(self.known) < self.remember:
-            self.known[word] = ids
+            plain = word.lower()
+        pieces = [plain] if self.keeps_letters and plain.isalpha() else self.pieces(plain)
+        ids = []
+        for piece in pieces:
+            letters = piece if piece.isascii() and piece.isprintable() else charmap_decode(piece.encode("utf-8"), "strict", BYTE_LETTERS)[0]
+            ids += [t.id for t in self.tokenize(letters)]
+        return _packed(ids)
+
+
+class _Known(dict):
+    """Ids of words, filled in as words are asked for."""
+
+    def __init__(self, encode_word: Callable[[str], bytes], remember: int):
+        self.encode_word, self.remember, self.unheld = encode_word, remember, 0
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode_word(word)
+        if len(self) < self.remember:
+            self[word] = ids
         else:
             self.unheld += 1
             if self.unheld > 2 * self.remember:
-                self.known.clear()
+                self.clear()
                 self.unheld = 0
         return ids
 
-    def _piece(self, piece: str) -> bytes:
-        if piece.isascii() and piece.isprintable():
-            # Byte-level spelling leaves these characters as they are.
-            return _packed([t.id for t in self.piece.model.tokenize(piece)])
-        return _packed(self.piece.encode(piece, add_special_tokens=False).ids)
-
 
 def _packed(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
