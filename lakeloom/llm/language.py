@@ -47,8 +47,12 @@ def learn_languages(
     """
     rows = labelled.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).dropna()
     rows = rows.select("lang", F.substring("text", 1, excerpt).alias("text"), F.xxhash64("text").alias("h"))
-    first = Window.partitionBy("lang").orderBy("h", "text")
-    picked = rows.withColumn("n", F.row_number().over(first)).where(F.col("n") <= texts).orderBy("lang", "n").collect()
+    # Each partition sends its first texts of a language; they are sifted by groups of partitions, then as a whole.
+    rows = rows.withColumn("group", F.floor(F.spark_partition_id() / 32))
+    for keys in (["lang", "group"], ["lang"]):
+        first = Window.partitionBy(*keys).orderBy("h", "text")
+        rows = rows.withColumn("n", F.row_number().over(first)).where(F.col("n") <= texts)
+    picked = rows.orderBy("lang", "n").collect()
     return model_of([(row.lang, row.text) for row in picked], min_margin)
 
 
