@@ -7,7 +7,7 @@ changes (equal commit order) collapse by themselves."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,6 +118,25 @@ def current_state(changes: DataFrame) -> DataFrame:
     return fold_latest(changes, ["source", "order_id"], "change_seq")
 
 
+def status_history(changes: DataFrame) -> DataFrame:
+    """One interval per status that an order held, numbered from 1.
+
+    Changes count in commit order, whatever their times, and replays count once. An upsert that
+    repeats the status just before it goes on with its interval; a delete ends the open one.
+    ``ended_by`` is ``status`` or ``delete``, and null while the interval is open."""
+    in_order = Window.partitionBy("source", "order_id").orderBy("change_seq")
+    upsert = F.col("op") == UPSERT
+    goes_on = upsert & F.lag(upsert, 1, False).over(in_order) & F.col("status").eqNullSafe(F.lag("status").over(in_order))
+    bounds = distinct_changes(changes).withColumn("goes_on", goes_on).where(~F.col("goes_on"))
+    next_op = F.lead("op").over(in_order)
+    rows = bounds.select(
+        "source", "order_id", "op", F.count_if(upsert).over(in_order).cast("int").alias("interval_no"), "status",
+        F.col("committed_at").alias("valid_from"), F.lead("committed_at").over(in_order).alias("valid_to"),
+        F.when(next_op == UPSERT, "status").when(next_op == DELETE, "delete").alias("ended_by"),
+    )
+    return rows.where(upsert).drop("op")
+
+
 def live_orders(state: DataFrame) -> DataFrame:
     """Live rows of a folded state, in the common order schema."""
     return state.where(F.col("op") == UPSERT).select(

@@ -8,7 +8,7 @@ text stay distinguishable."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -197,6 +197,29 @@ def empty_full_share(history: DataFrame) -> DataFrame:
     )
 
 
+def outage_episodes(history: DataFrame) -> DataFrame:
+    """Unbroken spells of reports in which a station had no bikes (``empty``) or no free docks (``full``).
+
+    Reports follow each other by time, whatever lies between them. ``ended_at`` is the first report
+    after the spell, null while it lasts. The two kinds are judged apart and may overlap."""
+    in_time = Window.partitionBy("station_id").orderBy("last_reported_at")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = {"empty": F.col("bikes_available") == 0, "full": F.col("docks_available") == 0}
+    # A spell is known by the number of reports of another kind before it.
+    kinds = [F.struct(F.lit(k).alias("kind"), out_of.alias("out"), F.count_if(~out_of).over(so_far).alias("spell"))
+             for k, out_of in out.items()]
+    reports = history.where(F.col("last_reported_at").isNotNull()).select(
+        "station_id", "last_reported_at", F.lead("last_reported_at").over(in_time).alias("next_at"), F.array(*kinds).alias("kinds"))
+    return reports.select("station_id", "last_reported_at", "next_at", F.inline("kinds")).where("out").groupBy(
+        "station_id", "kind", "spell"
+    ).agg(
+        F.min("last_reported_at").alias("started_at"),
+        F.max("last_reported_at").alias("last_seen_at"),
+        F.max_by("next_at", "last_reported_at").alias("ended_at"),
+        F.count(F.lit(1)).alias("n_reports"),
+    ).drop("spell")
+
+
 def stale_reports(typed: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     t = typed.where(F.col("last_reported_at").isNotNull()).withColumn(
         "staleness", F.unix_seconds("fetched_at") - F.col("last_reported")

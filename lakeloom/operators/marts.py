@@ -127,6 +127,24 @@ def monthly_channel_revenue(live: DataFrame) -> DataFrame:
     return agg.select(level.alias("level"), "month", "source", "channel", "n_orders", "revenue")
 
 
+def segment_revenue(consolidated: DataFrame, links: DataFrame, history: DataFrame) -> DataFrame:
+    """Monthly orders and revenue by the CRM segment that each customer had when ordering.
+
+    The versions of all contacts of a customer form one timeline without overlaps, the smaller
+    crm_id first where two begin at once. So each order meets at most one version."""
+    contacts = links.where(F.col("source") == "crm").select(F.col("source_id").alias("crm_id"), F.col("customer_unified_id").alias("customer"))
+    versions = history.join(contacts, "crm_id").groupBy("customer", "valid_from").agg(F.min_by(F.struct("segment"), "crm_id").alias("version"))
+    until = F.lead("valid_from").over(Window.partitionBy("customer").orderBy("valid_from"))
+    versions = versions.select("customer", "valid_from", until.alias("valid_until"), "version.segment")
+    orders = consolidated.where(F.col("ordered_at").isNotNull()).select("ordered_at", "net_amount", "customer_unified_id")
+    held = (
+        (F.col("customer_unified_id") == F.col("customer")) & (F.col("valid_from") <= F.col("ordered_at"))
+        & (F.col("valid_until").isNull() | (F.col("ordered_at") < F.col("valid_until")))
+    )
+    return orders.join(versions, held, "left").groupBy(utc_month("ordered_at").alias("month"), "segment").agg(
+        F.count(F.lit(1)).alias("n_orders"), F.coalesce(F.sum("net_amount"), F.lit(0.0)).alias("revenue"))
+
+
 def daily_active_customers(consolidated: DataFrame) -> DataFrame:
     """Orders and distinct customers per UTC day. Orders are reduced to (day, customer) pairs
     first, so a busy customer or day is combined before it is counted."""

@@ -173,6 +173,22 @@ def settlement_delay(detail: DataFrame, paid_status: str = "paid") -> DataFrame:
     )
 
 
+def merchant_registry(detail: DataFrame) -> DataFrame:
+    """One row per company id: its most frequent name, every spelling, payments and total amount.
+
+    Rows without a company id are left out. Names are compared exactly; ties go to the smallest.
+    Payments are counted per spelling first, so a large merchant is combined before rows move."""
+    spelled = detail.where(F.col("company_id").isNotNull()).groupBy("company_id", "name").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+    usual = F.min(F.when(F.col("name").isNotNull(), F.struct(-F.col("n"), "name")))
+    return spelled.groupBy("company_id").agg(
+        usual["name"].alias("merchant_name"),
+        F.sort_array(F.collect_set("name")).alias("names"),
+        F.sum("n").alias("n_payments"),
+        F.sum("amount").alias("total_amount"),
+    )
+
+
 def duplicate_ids(raw: DataFrame) -> DataFrame:
     """Ids on two or more landed rows, with their number of distinct versions and objects."""
     rows = raw.where(~is_missing("id"))

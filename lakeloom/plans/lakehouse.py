@@ -64,6 +64,16 @@ def orders_current_state_query(spark: SparkSession, folder: str) -> DataFrame:
     return orders_current_state_job(spark, standardized_changes(spark, folder), job_dir(spark, "orders_state", fresh=True))
 
 
+def status_history_job(spark: SparkSession, changes: DataFrame, path: str) -> DataFrame:
+    """Write the status intervals of all orders, replacing an earlier run's, and read them back."""
+    overwrite_parquet(cdc.status_history(changes), path)
+    return spark.read.parquet(path)
+
+
+def status_history_query(spark: SparkSession, folder: str) -> DataFrame:
+    return status_history_job(spark, standardized_changes(spark, folder), job_dir(spark, "order_status_history", fresh=True))
+
+
 def arrival_lag_query(spark: SparkSession, folder: str) -> DataFrame:
     return cdc.arrival_lag(cdc.distinct_changes(standardized_changes(spark, folder)))
 
@@ -267,6 +277,11 @@ def monthly_channel_revenue_query(spark: SparkSession, folder: str) -> DataFrame
     return marts.monthly_channel_revenue(live_orders(spark, folder))
 
 
+def segment_revenue_query(spark: SparkSession, folder: str) -> DataFrame:
+    lh = Lakehouse(spark, folder)
+    return marts.segment_revenue(lh.consolidated, lh.links, identity.contact_history(_t(spark, folder, "crm_contacts")))
+
+
 def daily_active_customers_query(spark: SparkSession, folder: str) -> DataFrame:
     return marts.daily_active_customers(Lakehouse(spark, folder).consolidated)
 

@@ -267,6 +267,17 @@ def payments_detail_job(spark: SparkSession, landed: DataFrame, out_dir: str, sc
     return spark.table(catalog.qualified(schema, table))
 
 
+def merchant_registry_job(spark: SparkSession, landed: DataFrame, path: str) -> DataFrame:
+    """Write the registry of merchants, replacing an earlier run's, and read it back."""
+    kept, _ = P.split_rejects(landed)
+    overwrite_parquet(P.merchant_registry(P.clean_detail(kept)), path)
+    return spark.read.parquet(path)
+
+
+def merchant_registry_query(spark: SparkSession, folder: str) -> DataFrame:
+    return merchant_registry_job(spark, raw_payments(spark, folder), job_dir(spark, "merchant_registry", fresh=True))
+
+
 def detail_job_query(spark: SparkSession, folder: str) -> DataFrame:
     return payments_detail_job(spark, raw_payments(spark, folder), job_dir(spark, "payments_detail"))
 

@@ -218,3 +218,10 @@ def rerun_safe_history_query(spark: SparkSession, folder: str) -> DataFrame:
     load_history_once(spark, snaps, path)
     load_history_once(spark, snaps, path)
     return read_history_once(spark, path)
+
+
+def outage_episodes_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Spells without bikes or free docks, over a history that holds every report once."""
+    path = job_dir(spark, "station_outages", fresh=True)
+    load_history_once(spark, snapshots(spark, folder), path)
+    return feed.outage_episodes(read_history_once(spark, path))
