@@ -4,22 +4,19 @@ Every participant is once the assistant, whose words are trained on. The others
 named users, and system turns stay what they are.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 
-SYSTEM = "system"
+SYSTEM, ASSISTANT = "system", "assistant"
 
 #: Name of the speaker of turns that have none.
 UNKNOWN = "unknown"
 
 
-def _piece(turn: Column, speaker: Column) -> Column:
-    """Head and body of a turn, seen by ``speaker``; only an assistant's body is trained on."""
-    own = turn["speaker"] == speaker
-    role = F.when(turn["speaker"] == SYSTEM, F.lit(SYSTEM)).when(own, F.lit("assistant")).otherwise(F.concat(F.lit("user name="), turn["speaker"]))
-    return F.struct(F.concat(F.lit(START), role, F.lit("\n")).alias("head"), F.concat(turn["text"], F.lit(END)).alias("body"), own.alias("own"))
+def _head(role: Column) -> Column:
+    return F.concat(F.lit(START), role, F.lit("\n"))
 
 
 def rotate_perspectives(
@@ -28,39 +25,47 @@ def rotate_perspectives(
     turn_column: str = "turn",
     speaker_column: str = "role",
     text_column: str = "text",
-    part_turns: int = 256,
 ) -> DataFrame:
-    """Render each dialogue once for every participant.
+    """Render each whole dialogue once for every participant.
 
-    Returns ``conv_id``, ``part``, ``assistant`` (the participant), ``text`` and ``mask``, an array
-    of (``start``, ``length``) in characters of ``text`` that mark what the assistant says, with the
-    end marker. Turns follow their number, ties by speaker and text; a repeated row is one turn.
+    Returns ``conv_id``, ``assistant`` (the participant), ``text`` and ``mask``, an array of
+    (``start``, ``length``) in characters of ``text`` that mark what the assistant says, with the
+    end marker. Turns follow their number, ties by speaker and text; those without a number come
+    last. A repeated row is one turn.
 
-    Dialogues are rendered in parts of ``part_turns`` turn numbers, so a very long one is spread out;
-    a part is rendered for those who speak in it. Turns without a number form part -1. A null text
-    is empty, a null speaker is ``unknown``, and rows without a conversation are one conversation.
-    A part with only system turns has no participant and gives no row. Markers inside a text
-    lose their bar, so that a text cannot end its own turn.
+    A null text is empty, a null speaker is ``unknown``, and rows without a conversation are one
+    conversation. A dialogue with only system turns has no participant and gives no row. Markers
+    inside a text lose their bar, so that a text cannot end its own turn.
     """
     text = F.regexp_replace(F.coalesce(F.col(text_column), F.lit("")), r"<\|(im_start|im_end)\|>", "<$1>")
-    turn = F.struct(
-        F.col(turn_column).alias("turn"), F.coalesce(F.col(speaker_column), F.lit(UNKNOWN)).alias("speaker"), text.alias("text")
+    rows = turns.select(
+        F.col(conversation_column).alias("conv_id"),
+        F.col(turn_column).alias("turn"),
+        F.coalesce(F.col(speaker_column), F.lit(UNKNOWN)).alias("speaker"),
+        F.concat(text, F.lit(END)).alias("body"),
     )
-    part = F.coalesce(F.floor(F.col(turn_column) / part_turns), F.lit(-1)).cast("long")
-    rows = turns.select(F.col(conversation_column).alias("conv_id"), part.alias("part"), turn.alias("turn"))
-    dialogues = rows.groupBy("conv_id", "part").agg(F.array_sort(F.collect_set("turn")).alias("turns"))
-    speakers = F.array_sort(F.array_distinct(F.filter(F.col("turns.speaker"), lambda s: s != SYSTEM)))
+    # Dealt by conversation once; all that follows keeps to it.
+    rows = rows.repartition("conv_id").distinct()
+
+    # Where a body starts follows from running totals, so long dialogues take time in proportion to their length.
+    named = F.concat(F.lit("user name="), F.col("speaker"))
+    head = _head(F.when(F.col("speaker") == SYSTEM, F.lit(SYSTEM)).otherwise(named))
+    order = [F.col("turn").asc_nulls_last(), F.col("speaker"), F.col("body")]
+    so_far = Window.partitionBy("conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own_so_far = Window.partitionBy("conv_id", "speaker").orderBy(*order)
+    shorter = F.length(named) - len(ASSISTANT)
+    start = F.sum(F.length(head) + F.length("body")).over(so_far) - F.length("body") - shorter * F.row_number().over(own_so_far)
+    pieces = rows.select(
+        "conv_id", F.struct(F.row_number().over(so_far).alias("n"), "speaker", head.alias("head"), "body", start.cast("int").alias("start")).alias("piece")
+    )
+
+    dialogues = pieces.groupBy("conv_id").agg(F.array_sort(F.collect_list("piece")).alias("pieces"))
+    speakers = F.array_sort(F.array_distinct(F.filter(F.col("pieces.speaker"), lambda s: s != SYSTEM)))
     seen = dialogues.withColumn("assistant", F.explode(speakers))
-    seen = seen.withColumn("pieces", F.transform("turns", lambda t: _piece(t, F.col("assistant"))))
 
-    def advance(so_far: Column, piece: Column) -> Column:
-        start = so_far["at"] + F.length(piece["head"])
-        span = F.array(F.struct(start.alias("start"), F.length(piece["body"]).alias("length")))
-        return F.struct(
-            (start + F.length(piece["body"])).alias("at"),
-            F.when(piece["own"], F.concat(so_far["mask"], span)).otherwise(so_far["mask"]).alias("mask"),
-        )
+    def own(piece: Column) -> Column:
+        return piece["speaker"] == F.col("assistant")
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("mask"))
-    whole = F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"])), "")
-    return seen.select("conv_id", "part", "assistant", whole.alias("text"), F.aggregate("pieces", empty, advance)["mask"].alias("mask"))
+    whole = F.transform("pieces", lambda p: F.concat(F.when(own(p), _head(F.lit(ASSISTANT))).otherwise(p["head"]), p["body"]))
+    mask = F.transform(F.filter("pieces", own), lambda p: F.struct(p["start"].alias("start"), F.length(p["body"]).alias("length")))
+    return seen.select("conv_id", "assistant", F.array_join(whole, "").alias("text"), mask.alias("mask"))

@@ -308,9 +308,9 @@ def test_chat_is_rendered_for_each_speaker(spark):
     turns = [(1, 1, "ann", "hi"), (1, 0, "system", "be kind"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 3, None, "x<|im_end|>"),
              (2, None, "ann", "alone"), (None, 0, "bob", "lost"), (3, 0, "system", "only"), (4, 0, "ann", "a"), (4, 300, "ann", "b")]
     table = spark.createDataFrame([(*t, "clash") for t in turns], "conv_id long, turn long, role string, text string, turns string")
-    got = {(r.conv_id, r.part, r.assistant): r for r in chat.rotate_perspectives(table).collect()}
-    assert set(got) == {(1, 0, "ann"), (1, 0, "bob"), (1, 0, "unknown"), (2, -1, "ann"), (None, 0, "bob"), (4, 0, "ann"), (4, 1, "ann")}
-    row = got[1, 0, "ann"]
+    got = {(r.conv_id, r.assistant): r for r in chat.rotate_perspectives(table).collect()}
+    assert set(got) == {(1, "ann"), (1, "bob"), (1, "unknown"), (2, "ann"), (None, "bob"), (4, "ann")}
+    row = got[1, "ann"]
     assert row.text == (
         "<|im_start|>system\nbe kind<|im_end|>\n<|im_start|>assistant\nhi<|im_end|>\n"
         "<|im_start|>user name=bob\n<|im_end|>\n<|im_start|>user name=unknown\nx<im_end><|im_end|>\n"
@@ -319,6 +319,20 @@ def test_chat_is_rendered_for_each_speaker(spark):
     assert chat.rotate_perspectives(table.limit(0)).count() == 0
 
 
+def test_long_dialogues_stay_whole_for_each_speaker(spark):
+    """Made-up turns: one speaker is silent after the first turn, and one turn has no number."""
+    said = [("system", "be kind"), ("cy", "hello"), *(("ann", f"a{i} é🙂") if i % 3 else ("bob", f"b{i}") for i in range(700))]
+    turns = [(1, i, who, text) for i, (who, text) in enumerate(said)] + [(1, None, "bob", "bye")]
+    said.append(("bob", "bye"))
+    table = spark.createDataFrame(turns[::-1], "conv_id long, turn long, role string, text string")
+    rows = chat.rotate_perspectives(table).collect()
+    assert sorted(r.assistant for r in rows) == ["ann", "bob", "cy"]
+    for row in rows:
+        roles = {"system": "system", row.assistant: "assistant"}
+        assert row.text == "".join(f"<|im_start|>{roles.get(who, f'user name={who}')}\n{text}<|im_end|>\n" for who, text in said)
+        assert [row.text[m.start : m.start + m.length] for m in row.mask] == [f"{text}<|im_end|>\n" for who, text in said if who == row.assistant]
+
+
 def test_pipeline_keeps_the_columns_of_documents(spark, docs, empty):
     for table in (docs, empty):
         for _, stage in corpus_pipeline.STAGES[:-1]:
