@@ -36,7 +36,10 @@ SHAPES = 1 << 9
 #: Least probability of quality of a document that is kept.
 KEPT_FROM = 0.5
 
-#: Words whose shape a process remembers.
+#: Longest piece of a word that has one shape; text without blanks is a row of such pieces.
+PIECE = 40
+
+#: Pieces whose shape a process remembers.
 REMEMBER = 300_000
 
 
@@ -84,31 +87,39 @@ def pattern_quality(counts: dict[str, int], rounds: int = 100) -> dict[str, floa
 
 
 class _Shapes(dict):
-    """Bucket of each word's shape: runs of letters, capitals and digits, other characters as they are."""
+    """Bucket of each piece's shape: runs of letters, capitals and digits, other characters as they are."""
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, piece: str) -> int:
         shape = last = ""
-        for c in word[:40]:
+        for c in piece:
             k = "A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c
             if k != last:
                 shape += k
             last = k
         bucket = zlib.crc32(shape.encode("utf-8", "replace")) % SHAPES
         if len(self) < REMEMBER:
-            self[word] = bucket
+            self[piece] = bucket
         return bucket
 
 
 _shapes = _Shapes()
 
 
+def _pieces(words: list[str]) -> list[str]:
+    """The words, with those longer than ``PIECE`` cut into successive pieces."""
+    if max(map(len, words)) <= PIECE:
+        return words
+    return [word[i : i + PIECE] for word in words for i in range(0, len(word), PIECE)]
+
+
 def features(text: str | None) -> np.ndarray:
     """Shares of hashed word shapes, of repeated words and of words seen before."""
     out = np.zeros(SHAPES + 2, np.float32)
     words = text.split() if text else []
     if words:
-        buckets = np.fromiter(map(_shapes.__getitem__, words), np.int64, len(words))
-        out[:SHAPES] = np.bincount(buckets, minlength=SHAPES) / len(words)
+        pieces = _pieces(words)
+        buckets = np.fromiter(map(_shapes.__getitem__, pieces), np.int64, len(pieces))
+        out[:SHAPES] = np.bincount(buckets, minlength=SHAPES) / len(pieces)
         out[SHAPES:] = 10 * sum(map(eq, words, words[1:])) / (len(words) + 10), (len(words) - len(set(words))) / (len(words) + 10)
     return out
 

@@ -282,6 +282,14 @@ def test_quality_of_odd_texts(docs, empty):
     assert agreed["00-"] < agreed["0--"] < agreed["---"] == 0.5 < agreed["--1"]
 
 
+def test_shapes_cover_text_without_blanks():
+    """Made-up long words whose ends differ."""
+    plain, ending = "汉" * 40, "汉" * 40 + "7#" * 20
+    assert (quality_model.features(plain) != quality_model.features(ending)).any()
+    shares = quality_model.features("汉" * 400 + "7" * 40)[: quality_model.SHAPES]
+    assert sorted(shares[shares > 0].round(4)) == [round(1 / 11, 4), round(10 / 11, 4)]
+
+
 def test_rule_counts_equal_their_definition(texts):
     model = ratio_filter.ratio_model(np.ones(1 << 16), np.ones(1 << 16), 0.0)
     for text in [*texts, "a b c d e f g h i " * 2, "x y\nx y\n \n \n#*$ |<>%&"]:
