@@ -87,17 +87,15 @@ def fit_ratios(
     trusted_ids: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
-    max_trusted: int = 20_000,
     threshold: float = -0.3,
 ) -> RatioModel:
     """Count words and pairs of all ``docs``, and of those whose id is in ``trusted_ids``.
 
-    ``trusted_ids`` has one column. At most ``max_trusted`` of its ids are used, picked by hash,
-    which bounds what each task gets. A task sends one row per bucket, whatever it has read.
+    ``trusted_ids`` has one column. A task sends one row per bucket, whatever it has read.
     """
-    ids = trusted_ids.toDF("trusted_id").dropna().distinct().orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(max_trusted)
+    ids = trusted_ids.toDF("trusted_id").dropna().distinct()
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    rows = rows.join(F.broadcast(ids), F.col("id") == F.col("trusted_id"), "left")
+    rows = rows.join(ids, F.col("id") == F.col("trusted_id"), "left")
     rows = rows.select("text", F.col("trusted_id").isNotNull().alias("trusted"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -311,6 +311,12 @@ def test_ratio_filter_prefers_trusted_text(spark, empty):
     assert not ratio_filter.judge(None, ratio_filter.fit_ratios(empty, empty.select("doc_id")))[-1]
 
 
+def test_all_trusted_documents_are_counted(spark):
+    table = spark.range(20_500).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), "id").alias("text"))
+    model = ratio_filter.fit_ratios(table, table.select("doc_id"))
+    assert not np.frombuffer(model.ratios, np.float32).any()
+
+
 def test_chat_is_rendered_for_each_speaker(spark):
     """Made-up turns of three speakers."""
     turns = [(1, 1, "ann", "hi"), (1, 0, "system", "be kind"), (1, 2, "bob", None), (1, 2, "bob", None), (1, 3, None, "x<|im_end|>"),
