@@ -42,11 +42,14 @@ def learn_languages(
     """Build the dictionaries from ``labelled`` rows.
 
     Each language gives excerpts of at most ``excerpt`` characters from at most ``texts`` texts,
-    picked by a hash of the text: reruns agree, and what the driver gets is bounded. Rows without
-    a language or text teach nothing.
+    picked by a hash of the text: reruns agree, and what the driver gets is bounded. The hash also
+    sets where in its text an excerpt starts, so that headers shared by many texts don't stand for
+    their language. Rows without a language or text teach nothing.
     """
     rows = labelled.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).dropna()
-    rows = rows.select("lang", F.substring("text", 1, excerpt).alias("text"), F.xxhash64("text").alias("h"))
+    rows = rows.withColumn("h", F.xxhash64("text"))
+    start = 1 + F.pmod("h", F.greatest(F.length("text") - excerpt, F.lit(0)) + 1).cast("int")
+    rows = rows.select("lang", F.substring("text", start, F.lit(excerpt)).alias("text"), "h")
     # Each partition sends its first texts of a language; they are sifted by groups of partitions, then as a whole.
     rows = rows.withColumn("group", F.floor(F.spark_partition_id() / 32))
     for keys in (["lang", "group"], ["lang"]):

@@ -111,6 +111,17 @@ def test_language_on_held_out_documents(spark):
     assert np.mean([r.p.accepted for r in found]) > 0.97
 
 
+def test_languages_are_learned_behind_a_shared_header(spark):
+    """Made-up texts that all open with one long English notice."""
+    notice = "this notice must stay with every copy of the text and may not be changed. " * 10
+    said = {"de": "der hund schläft heute unter dem alten baum und", "es": "el perro duerme hoy bajo el viejo árbol y"}
+    rows = [(lang, notice + f"{i} {words} " * 60) for lang, words in said.items() for i in range(20)]
+    model = language.learn_languages(spark.createDataFrame(rows, "lang string, text string"))
+    for lang, words in said.items():
+        assert words.encode() in dict(model.samples)[lang]
+        assert language.identify(words, model)[::2] == (lang, True)
+
+
 def test_language_of_odd_texts(empty):
     pairs = [("en", "the house and the garden with a dog"), ("de", "das haus und der garten mit einem hund")] * 3
     model = language.model_of(pairs)
