@@ -164,6 +164,8 @@ def top_k(
     scores are exact integers: columns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``,
     ties to the smaller id. A query has fewer rows if there are fewer candidates. Rows with a
     null id or an unusable vector take no part; a shorter vector counts as padded with zeros.
+    Repeated rows of an id and its vector count once. An id with several vectors can be found with
+    each of them, and as a query gets the ``k`` highest products of them all.
 
     Of rows with equal vectors only the ``k + 1`` smallest ids can appear in a result, so only
     those are indexed. Every tree holds at most ``tree_size`` vectors and meets every block of
@@ -172,9 +174,9 @@ def top_k(
     rows = vectors.select(F.col(id_column).alias("id"), quantized(F.col(vector_column), scale).alias("v"), is_query.alias("q"))
     rows = rows.where("id is not null and v is not null")
     same = Window.partitionBy("v").orderBy("id")
-    indexed = rows.select("id", "v").withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1).select("id", "v")
+    indexed = rows.select("id", "v").withColumn("n", F.dense_rank().over(same)).where(F.col("n") <= k + 1).select("id", "v").distinct()
     trees = _blocks(indexed, tree_size)
-    queries = _blocks(rows.where("q").select("id", "v"), query_block)
+    queries = _blocks(rows.where("q").select("id", "v").distinct(), query_block)
 
     # Every tree gets a copy of every block of queries: a copy is a few hundred vectors.
     spread = vectors.sparkSession.sparkContext.defaultParallelism

@@ -152,6 +152,14 @@ def test_top_k_equals_brute_force(spark, copies):
     assert metric_tree.top_k(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_top_k_counts_repeated_rows_once(spark):
+    rows = [(i, [1.0, 0.0] if i < 6 else [0.5, float(i)]) for i in range(12)]
+    once, often = (spark.createDataFrame(rows * n, "vec_id long, embedding array<double>") for n in (1, 9))
+    want = {(r.query_id, r.rank, r.vec_id, r.score) for r in metric_tree.top_k(once, F.col("vec_id") % 5 == 0, k=3).collect()}
+    got = [tuple(r) for r in metric_tree.top_k(often, F.col("vec_id") % 5 == 0, k=3).collect()]
+    assert len(got) == len(want) == 9 and set(got) == want
+
+
 def test_targets_stop_at_repeats_and_reshare(spark):
     sizes = {"a": 10, "b": 1000, "c": 50, None: 400, "B": 0}
     table = spark.createDataFrame([(k, v) for k, v in sizes.items()], "source string, source_size long")
