@@ -48,13 +48,45 @@ def rule_of(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return fit
 
 
+def _without_dots(path: Column) -> Column:
+    """A path from the root with its ``.`` and ``..`` segments carried out."""
+    parts = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+
+    def walk(so_far: Column, part: Column) -> Column:
+        up = F.slice(so_far, 1, F.greatest(F.size(so_far) - 1, F.lit(1)))
+        return F.when(part == "..", up).when(part == ".", so_far).otherwise(F.concat(so_far, F.array(part)))
+
+    return F.array_join(F.aggregate(parts, F.array().cast("array<string>"), walk), "/")
+
+
+def resolved(link: Column, page: Column) -> Column:
+    """The full address of a ``link`` found on ``page``; one with a scheme of its own stays as it is."""
+    site = F.regexp_extract(page, r"^([^/?#]*://[^/?#]*)", 1)
+    path = url_path(page)
+    folder = F.coalesce(F.nullif(F.regexp_extract(path, r"^(?s:.*)/", 0), F.lit("")), F.lit("/"))
+    full = (
+        F.when(link.startswith("//"), F.concat(F.regexp_extract(page, r"^([^/?#]*:)//", 1), link))
+        .when(link.startswith("/"), F.concat(site, link))
+        .when(link.startswith("?"), F.concat(site, path, link))
+        .when(link.startswith("#"), F.concat(F.regexp_extract(page, r"^[^#]*", 0), link))
+        .otherwise(F.concat(site, folder, link))
+    )
+    start = F.regexp_extract(full, r"^([^/?#]*://[^/?#]*)", 1)
+    rest = F.regexp_extract(full, r"^[^?#]*((?s:.*))$", 1)
+    return F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), link).otherwise(F.concat(start, _without_dots(url_path(full)), rest))
+
+
 def canonical_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """Links from each page to the address that its HTML names as canonical or refreshes to."""
+    """Links from each page to the address that its HTML names as canonical or refreshes to.
+
+    Relative links are resolved against the page's own address.
+    """
     html = F.col(html_column)
     tag = F.regexp_extract(html, r"(?i)<link\b[^>]*\brel=[\"']?canonical\b[^>]*>", 0)
     refresh = F.regexp_extract(html, r"(?i)<meta\b[^>]*\bhttp-equiv=[\"']?refresh\b[^>]*?\burl=([^\"'>\s]+)", 1)
     to = F.explode(F.array(F.regexp_extract(tag, r"(?i)\bhref=[\"']?([^\"'>\s]+)", 1), refresh))
-    return pages.select(F.col(url_column).alias("url"), to.alias("to")).where("to like '%://%'")
+    links = pages.select(F.col(url_column).alias("url"), to.alias("to")).where("to <> ''")
+    return links.select("url", resolved(F.col("to"), F.col("url")).alias("to")).where("to like '%://%'")
 
 
 def judge_urls(

@@ -4,6 +4,7 @@ import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from urllib.parse import urljoin
 
 import numpy as np
 import pytest
@@ -238,6 +239,21 @@ def test_canonical_links_are_read_from_html(spark):
     assert {r.to for r in url_filter.canonical_links(pages).collect()} == {"https://a.org/x", "http://b.org/y"}
 
 
+def test_relative_links_are_resolved(spark):
+    bases = ["https://a.org", "http://a.org/x/y.html?q=/1#/f", "https://a.org/x/y/"]
+    links = ["/en/5", "//b.org/en/5", "5", "../5?a=../b", "./5", "../../../5/", "..", "?p=2", "/out?to=http://c.org/", "https://c.org/x"]
+    pages = [(base, f'<link rel="canonical" href="{link}">') for base in bases for link in links]
+    got = {tuple(r) for r in url_filter.canonical_links(spark.createDataFrame(pages, "url string, html string")).collect()}
+    assert got == {(base, urljoin(base, link)) for base in bases for link in links}
+
+
+def test_a_block_reaches_pages_with_relative_canonical_links(spark):
+    pages = spark.createDataFrame([(1, "https://a.org/old", "<link rel=canonical href=/en/5>")], "page_id long, url string, html string")
+    rules = (url_filter.Rule("block", "a.org", "/en/"),)
+    row = url_filter.judge_urls(pages, url_filter.canonical_links(pages), rules).first()
+    assert (row.verdict, row.via_link) == ("block", True)
+
+
 def test_fingerprints_equal_their_definition(texts):
     for text in texts:
         words = WORDS.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
