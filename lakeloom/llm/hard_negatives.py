@@ -156,7 +156,9 @@ def _search(trees: DataFrame, queries: DataFrame, slots: int, sample: bytes, k:
     """The ``k`` best rows for every query from trees of its own label, or of all others."""
     copies = queries.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
     match = (F.col("t.label") == F.col("q.label")) if same_label else (F.col("t.label") != F.col("q.label"))
-    met = trees.alias("t").join(copies.alias("q"), (F.col("t.slot") == F.col("q.slot")) & match)
+    # Partitions by number are not merged, so that slots are searched side by side.
+    trees, copies = [side.repartition(4 * slots, "slot") for side in (trees, copies)]
+    met = trees.alias("t").join(copies.alias("q").hint("merge"), (F.col("t.slot") == F.col("q.slot")) & match)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.load(io.BytesIO(sample))

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm import chat, language, metric_tree, mixing, packing, quality_model, ratio_filter, simhash, token_files
+from lakeloom.llm import chat, language, metric_tree, mixing, packing, quality_model, ratio_filter, shingle_join, simhash, token_files
 from lakeloom.session import job_dir
 
 #: Id that ends each document in token files and packed sequences.
@@ -78,3 +78,8 @@ def packing_query(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document in packed sequences of 4096 tokens."""
     pieces = packing.pack_documents(_table(spark, folder, "documents"), _tokenizer(), END_ID, capacity=4096)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def similar_documents_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of five-word shingles and near-duplicate component of every document."""
+    return shingle_join.similar_documents(_table(spark, folder, "documents"), width=5, percent=80)
