@@ -73,6 +73,32 @@ def co_purchase_edges(consolidated: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def product_associations(consolidated: DataFrame, min_customers: int = 3, split_above: int = 500) -> DataFrame:
+    """Product pairs that at least ``min_customers`` customers bought, with the lift over chance.
+
+    A basket is the set of a customer's products. Products in fewer baskets than that are dropped before
+    pairs form. A pair's first product decides which part of a large basket it belongs to: one with over
+    ``split_above`` products has as many parts as that fits in, and each is paired with the whole basket by a
+    task of its own. Pairs are counted before they move."""
+    edges = checkpointed(co_purchase_edges(consolidated))
+    n_baskets = edges.select("customer").distinct().count()
+    # Numbers stand in for the long product ids while pairs are counted.
+    products = checkpointed(edges.groupBy("product").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_customers)
+                            .withColumn("no", F.monotonically_increasing_id()))
+    baskets = checkpointed(edges.join(products, "product").select("customer", "no"))
+    parts = baskets.groupBy("customer").agg(F.ceil(F.count(F.lit(1)) / split_above).alias("parts"))
+    baskets = baskets.join(parts, "customer")
+    first = baskets.select("customer", F.pmod(F.xxhash64("no"), F.col("parts")).alias("part"), F.col("no").alias("a"))
+    second = baskets.select("customer", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("no").alias("b"))
+    pairs = first.join(second, ["customer", "part"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_both")).where(
+        F.col("n_both") >= min_customers)
+    one, other = [products.select(F.col("no").alias(c), F.struct(F.col("product").alias("id"), "n").alias(f"p_{c}")) for c in "ab"]
+    found = pairs.join(one, "a").join(other, "b").select("n_both", F.least("p_a", "p_b").alias("x"), F.greatest("p_a", "p_b").alias("y"))
+    lift = F.col("n_both") * F.lit(float(n_baskets)) / (F.col("x.n") * F.col("y.n"))
+    return found.select(F.col("x.id").alias("product_a"), F.col("y.id").alias("product_b"), "n_both",
+                        F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"), lift.alias("lift"))
+
+
 def top_customers(consolidated: DataFrame, n: int = 3) -> DataFrame:
     c = consolidated.where(F.col("customer_unified_id").isNotNull())
     return c.groupBy("customer_unified_id").agg(F.count(F.lit(1)).alias("n")).orderBy(

@@ -1,19 +1,18 @@
 """Customer records of the CRM and both shops: canonical contact keys and deterministic
 entity resolution under one ``customer_unified_id``.
 
-Resolution is connected components over a record-key graph (records linked by an equal
-email or an equal phone). Labels spread by iterated joins: each key takes the smallest
-label of its records, each record the smallest label of its keys. Both steps are
-aggregates with map-side combine, so a key shared by very many records costs one group,
-never the pairs of its records. Each round is checkpointed and the loop fails if it does
-not settle within a bound."""
+Records with an equal email or phone are one customer, and so is whatever they reach over
+other records. Keys held by one record are dropped first, and all records of a key are tied
+to the smallest one, so a key shared by very many records costs one group, never their
+pairs. ``links.smallest_reachable`` then settles the chains."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.text import normalize_email, normalize_person_name, normalize_phone
+from lakeloom.operators.links import smallest_reachable
 from lakeloom.session import checkpointed
 
 CONTACT_COLUMNS = ["source", "source_id", "email_norm", "phone_norm", "name_norm"]
@@ -72,41 +71,78 @@ def contact_records(crm_latest: DataFrame, shop_a: DataFrame, shop_b: DataFrame)
     return crm.unionByName(a).unionByName(b)
 
 
-class ResolutionDidNotConverge(RuntimeError):
-    pass
+def record_label() -> Column:
+    """The name of a record among those of all sources."""
+    return F.concat_ws(":", "source", F.col("source_id").cast("string"))
+
+
+def contact_keys(records: DataFrame, node: Column) -> DataFrame:
+    """One row per non-null email or phone of each record: ``node``, ``kind`` and ``value``."""
+    keys = F.array(
+        F.struct(F.lit("email").alias("kind"), F.col("email_norm").alias("value")),
+        F.struct(F.lit("phone").alias("kind"), F.col("phone_norm").alias("value")),
+    )
+    return records.select(node.alias("node"), F.explode(keys).alias("k")).select("node", "k.*").where(F.col("value").isNotNull())
+
+
+def _links_by_key(keyed: DataFrame) -> DataFrame:
+    """Each ``node`` of a key tied to the smallest one. A key of one node ties nothing, and one shared by very
+    many records gives a link for each, never their pairs."""
+    least = keyed.groupBy("kind", "value").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    return keyed.join(least, ["kind", "value"]).select("node", "low")
 
 
 def resolve_customers(records: DataFrame, max_rounds: int = 50) -> DataFrame:
     """source, source_id, customer_unified_id: the smallest ``source:source_id`` label of
     the record's connected component under equal non-null email or phone."""
-    # The records are normalized once (Python UDFs) and reused by every round.
+    # The records are normalized once (Python UDFs). Only linked ones take part in the rounds.
     records = records.select("source", "source_id", "email_norm", "phone_norm").transform(checkpointed)
-    nodes = records.select(
-        "source", "source_id", F.concat_ws(":", "source", F.col("source_id").cast("string")).alias("node")
-    )
-    keyed = records.select(
-        F.concat_ws(":", "source", F.col("source_id").cast("string")).alias("node"),
-        F.explode(F.array(
-            F.struct(F.lit("email").alias("kind"), F.col("email_norm").alias("value")),
-            F.struct(F.lit("phone").alias("kind"), F.col("phone_norm").alias("value")),
-        )).alias("k"),
-    ).select("node", "k.kind", "k.value").where(F.col("value").isNotNull())
-    edges = keyed.transform(checkpointed)
-    labels = nodes.select("node", F.col("node").alias("label")).transform(checkpointed)
-    for _ in range(max_rounds):
-        with_label = edges.join(labels, "node")
-        key_min = with_label.groupBy("kind", "value").agg(F.min("label").alias("key_label"))
-        node_min = edges.join(key_min, ["kind", "value"]).groupBy("node").agg(F.min("key_label").alias("cand"))
-        new = (
-            labels.join(node_min, "node", "left")
-            .select("node", F.least("label", F.coalesce("cand", "label")).alias("label"),
-                    (F.col("cand") < F.col("label")).alias("_moved"))
-            .transform(checkpointed)
-        )
-        changed = new.where(F.col("_moved")).limit(1).count()
-        labels = new.drop("_moved")
-        if changed == 0:
-            break
-    else:
-        raise ResolutionDidNotConverge(f"labels still changing after {max_rounds} rounds")
-    return nodes.join(labels, "node").select("source", "source_id", F.col("label").alias("customer_unified_id"))
+    nodes = records.select("source", "source_id", record_label().alias("node"))
+    links = _links_by_key(contact_keys(records, record_label()))
+    labels = smallest_reachable(links, max_rounds)
+    return nodes.join(labels, "node", "left").select("source", "source_id", F.coalesce("label", "node").alias("customer_unified_id"))
+
+
+def add_records(stored: DataFrame, batch: DataFrame, max_rounds: int = 50) -> DataFrame:
+    """Link a batch of new records to stored customers and to each other.
+
+    ``stored`` has contact keys and ``customer_unified_id`` of every record linked so far, ``batch`` the contact
+    keys of new ones. Stored customers enter as wholes, and only those that share a key with the batch, directly or over
+    other customers, so nothing else is linked anew. Returns ``source``, ``source_id``, ``email_norm``,
+    ``phone_norm``, ``previous_unified_id`` and ``customer_unified_id``, equal to resolving all records at once.
+    Records of the batch that are stored already keep their customer."""
+    key = ["source", "source_id"]
+    batch = checkpointed(batch.select(*key, "email_norm", "phone_norm").join(stored, key, "left_anti"))
+    new = contact_keys(batch, record_label())
+    met = contact_keys(stored, F.col("customer_unified_id")).join(new.select("kind", "value").distinct(), ["kind", "value"], "left_semi")
+    # A customer is named after its smallest record, so the smallest name wins as it would among records.
+    labels = checkpointed(smallest_reachable(_links_by_key(new.unionByName(met.distinct())), max_rounds))
+    old = stored.select(*key, "email_norm", "phone_norm", F.col("customer_unified_id").alias("previous_unified_id"))
+    rows = old.unionByName(batch.withColumn("previous_unified_id", F.lit(None).cast("string")))
+    rows = rows.withColumn("node", F.coalesce("previous_unified_id", record_label()))
+    return rows.join(labels, "node", "left").select(*old.columns, F.coalesce("label", "node").alias("customer_unified_id"))
+
+
+def postal_norm(c: str) -> Column:
+    """One to five digits, padded with zeros to five; all else is null."""
+    c = F.trim(c)
+    return F.when(c.rlike(r"\A[0-9]{1,5}\z"), F.lpad(c, 5, "0"))
+
+
+def merge_candidates(links: DataFrame, contacts: DataFrame, crm_latest: DataFrame, shop_a: DataFrame) -> DataFrame:
+    """Pairs of unified customers whose records share name and postal code, with the number of matching pairs
+    of records: ``customer_a`` < ``customer_b`` and ``n_matches``.
+
+    Records are counted per name, postal code and customer before customers meet, so a customer with very
+    many equal records is one row. CRM records without a first or last name and those of shop B, which has
+    no postal codes, don't match."""
+    crm = crm_latest.where("first_name is not null and last_name is not null").select(
+        F.lit("crm").alias("source"), F.col("crm_id").alias("source_id"), postal_norm("postal_code").alias("postal_norm"))
+    places = crm.unionByName(shop_a.select(F.lit("shop_a").alias("source"), F.col("cust_no").alias("source_id"), postal_norm("zip").alias("postal_norm")))
+    key = ["source", "source_id"]
+    named = places.where("postal_norm is not null").join(contacts.where("name_norm is not null").select(*key, "name_norm"), key).join(links, key)
+    counted = named.groupBy("name_norm", "postal_norm", "customer_unified_id").agg(F.count(F.lit(1)).alias("n")).transform(checkpointed)
+    a = counted.select("name_norm", "postal_norm", F.col("customer_unified_id").alias("customer_a"), F.col("n").alias("n_a"))
+    b = counted.select("name_norm", "postal_norm", F.col("customer_unified_id").alias("customer_b"), F.col("n").alias("n_b"))
+    met = a.join(b, ["name_norm", "postal_norm"]).where("customer_a < customer_b")
+    return met.groupBy("customer_a", "customer_b").agg(F.sum(F.col("n_a") * F.col("n_b")).alias("n_matches"))

@@ -9,6 +9,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeloom.operators import analytics, cdc, identity, marts, privacy, products
 from lakeloom.session import checkpointed, job_dir
@@ -120,6 +121,38 @@ def unification_query(spark: SparkSession, folder: str) -> DataFrame:
     return customer_unification_job(spark, contacts_query(spark, folder), job_dir(spark, "customer_links", fresh=True))
 
 
+def add_customers_job(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+    """Link a batch of contact records to the stored customers and write the next version of the link table, which
+    ``path`` keeps with the contact keys. Readers see the last complete version. Running a batch again changes no link."""
+    table = VersionedTable(spark, path, LINK_SCHEMA)
+    table.write(identity.add_records(table.read_or_empty(), batch).select(*LINK_SCHEMA.fieldNames()))
+    return table.read()
+
+
+LINK_SCHEMA = T.StructType(
+    [T.StructField("source", T.StringType()), T.StructField("source_id", T.LongType())]
+    + [T.StructField(c, T.StringType()) for c in ("email_norm", "phone_norm", "previous_unified_id", "customer_unified_id")])
+
+
+def links_incremental_query(spark: SparkSession, folder: str, since: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
+    """Records registered before ``since`` are linked first, all others arrive as one batch."""
+    contacts = contacts_query(spark, folder)
+    dates = crm_latest_query(spark, folder).select(F.lit("crm").alias("source"), F.col("crm_id").alias("source_id"), F.col("created_at").alias("at"))
+    dates = dates.unionByName(_t(spark, folder, "shop_a_customers").select(F.lit("shop_a").alias("source"), F.col("cust_no").alias("source_id"), F.col("registered_on").alias("at")))
+    dates = dates.unionByName(_t(spark, folder, "shop_b_customers").select(F.lit("shop_b").alias("source"), F.col("id").alias("source_id"), F.col("created").alias("at")))
+    records = checkpointed(contacts.join(dates, ["source", "source_id"]))
+    early = F.unix_micros("at") < int(dt.datetime.combine(since, dt.time(), dt.timezone.utc).timestamp()) * 1_000_000
+    path = job_dir(spark, "customer_links_by_batch", fresh=True)
+    for batch in (records.where(early), records.where(~early)):
+        linked = add_customers_job(spark, batch, path)
+    return linked.select("source", "source_id", "previous_unified_id", "customer_unified_id")
+
+
+def merge_candidates_query(spark: SparkSession, folder: str) -> DataFrame:
+    lh = Lakehouse(spark, folder)
+    return identity.merge_candidates(lh.links, lh.contacts, lh.crm_latest, _t(spark, folder, "shop_a_customers"))
+
+
 def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return products.unify_products(_t(spark, folder, "shop_a_products"), _t(spark, folder, "shop_b_products"))
 
@@ -301,6 +334,10 @@ def customer_clusters_query(spark: SparkSession, folder: str, k: int = 5, seed:
     return analytics.cluster_customers(Lakehouse(spark, folder).consolidated, k, seed)
 
 
+def product_association_query(spark: SparkSession, folder: str, min_customers: int = 3) -> DataFrame:
+    return analytics.product_associations(Lakehouse(spark, folder).consolidated, min_customers)
+
+
 def co_purchase_reachability_query(spark: SparkSession, folder: str, max_hops: int = 4) -> DataFrame:
     cons = Lakehouse(spark, folder).consolidated
     return analytics.reachable(analytics.co_purchase_edges(cons), analytics.top_customers(cons), max_hops)
