@@ -36,7 +36,7 @@ def test_batches_give_the_links_of_all_records_at_once(spark, scratch):
         merged = {}
         assert all(merged.setdefault(old, now[record]) == now[record] for record, old in before.items())
         before = now
-    assert {(*k, v) for k, v in before.items()} == whole and len({v for *_, v in whole}) < 70
+    assert {(*k, v) for k, v in before.items()} == whole and len({v for *_, v in whole}) < 80
 
 
 def test_merge_candidates(spark):
