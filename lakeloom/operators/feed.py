@@ -8,7 +8,7 @@ text stay distinguishable."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -137,6 +137,37 @@ def rejected_records(snapshots: DataFrame, zone: str = "UTC") -> DataFrame:
     )
 
 
+def quarantined(snapshots: DataFrame, ok_status: int = 200) -> DataFrame:
+    """Everything that the station history can't use, with its reason: ``snapshot_id``, ``position``, ``feed_url``,
+    ``reason`` and ``bad_keys``.
+
+    A fetch without a station list is one row with a null position: ``http_status``, ``not_json`` or
+    ``no_station_list``. A record is ``missing_key`` if it lacks a required key, else ``bad_value`` if a value is no
+    integer, and ``bad_keys`` names the keys. What is left out here are exactly the typed records."""
+    doc = F.try_parse_json("body")
+    stations = F.try_variant_get(doc, "$.data.stations", "array<variant>")
+    fault = F.when(~F.col("http_status").eqNullSafe(ok_status), "http_status").when(doc.isNull(), "not_json").when(stations.isNull(), "no_station_list")
+    fetched = snapshots.select("snapshot_id", "feed_url", fault.alias("fault"), stations.alias("stations"))
+    records = fetched.select(
+        "snapshot_id", "feed_url", "fault", F.posexplode_outer(F.when(F.col("fault").isNull(), F.col("stations"))).alias("position", "element"))
+    records = records.withColumn("rec", F.try_variant_get("element", "$", "map<string,variant>"))
+
+    def has(key: str) -> Column:
+        return F.coalesce(F.map_contains_key("rec", F.lit(key)), F.lit(False))
+
+    def keys(faulty: dict[str, Column]) -> Column:
+        return F.array_compact(F.array(*[F.when(c, F.lit(k)) for k, c in sorted(faulty.items())]))
+
+    bad = {k: variant_integer(F.col("rec")[k]).isNull() for k in INTEGER_KEYS}
+    bad |= {k: has(k) & variant_integer(F.col("rec")[k]).isNull() for k in OPTIONAL_INTEGER_KEYS}
+    records = records.select("snapshot_id", "feed_url", "position", "fault", keys({k: ~has(k) for k in REQUIRED_KEYS}).alias("missing"), keys(bad).alias("bad"))
+    record_fault = F.when(F.col("position").isNotNull(), F.when(F.size("missing") > 0, "missing_key").when(F.size("bad") > 0, "bad_value"))
+    none = F.array().cast("array<string>")
+    return records.withColumn("reason", F.coalesce("fault", record_fault)).where("reason is not null").select(
+        "snapshot_id", F.col("position").cast("int"), "feed_url", "reason",
+        F.when(F.col("reason") == "missing_key", F.col("missing")).when(F.col("reason") == "bad_value", F.col("bad")).otherwise(none).alias("bad_keys"))
+
+
 def history_rows(typed: DataFrame) -> DataFrame:
     """Typed records projected to the station history schema."""
     return typed.select(*[F.col(f.name).cast(f.dataType) for f in HISTORY_SCHEMA.fields])

@@ -16,6 +16,7 @@ from lakeloom.session import checkpointed, job_dir
 from lakeloom.sinks import catalog as cat
 from lakeloom.sinks.files import overwrite_parquet
 from lakeloom.sinks.versioned import VersionedTable
+from lakeloom.sources import ranges
 from lakeloom.sources.tables import read_table
 
 
@@ -65,6 +66,26 @@ def orders_current_state_query(spark: SparkSession, folder: str) -> DataFrame:
     return orders_current_state_job(spark, standardized_changes(spark, folder), job_dir(spark, "orders_state", fresh=True))
 
 
+def pull_changes_job(spark: SparkSession, log: DataFrame, order: str, n: int, path: str) -> DataFrame:
+    """Pull a change log in ``n`` ranges of its commit order into ``path``: ``range_no``, ``n_rows``, and the smallest and
+    greatest value pulled in each. A log without rows gives none. Run it again after a failure to pull what is missing."""
+    ends = log.agg(F.min(order), F.max(order)).first()
+    if ends[0] is None:
+        return spark.createDataFrame([], "range_no int, n_rows long, first_value long, last_value long")
+    stored = ranges.pull_ranges(spark, ranges.table_pull(log, order), ends[0], ends[1], n, path)
+    counts = stored.groupBy("range_no").agg(F.count(F.lit(1)).alias("n_rows"), F.min(order).alias("first_value"), F.max(order).alias("last_value"))
+    return ranges.pulled_ranges(spark, path).join(counts, "range_no", "left").select(
+        "range_no", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"), "first_value", "last_value")
+
+
+def extract_ranges_query(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:
+    """Both shops' change logs, pulled range by range."""
+    out = job_dir(spark, "pulled_changes", fresh=True)
+    a, b = [pull_changes_job(spark, _t(spark, folder, f"{shop}_changes"), order, n, f"{out}/{shop}").select(F.lit(shop).alias("source"), "*")
+            for shop, order in (("shop_a", "lsn"), ("shop_b", "change_id"))]
+    return a.unionByName(b)
+
+
 def status_history_job(spark: SparkSession, changes: DataFrame, path: str) -> DataFrame:
     """Write the status intervals of all orders, replacing an earlier run's, and read them back."""
     overwrite_parquet(cdc.status_history(changes), path)

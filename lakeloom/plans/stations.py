@@ -127,6 +127,13 @@ def station_history_job(spark: SparkSession, snaps: DataFrame, history_path: str
     return counts
 
 
+def quarantine_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine of all stored fetches, written to a table of its own and read back."""
+    path = job_dir(spark, "feed_quarantine", fresh=True)
+    overwrite_parquet(feed.quarantined(snapshots(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     """The stored history; without rows if nothing was ever written."""
     if not path_exists(spark, history_path):
