@@ -118,6 +118,14 @@ def current_state(changes: DataFrame) -> DataFrame:
     return fold_latest(changes, ["source", "order_id"], "change_seq")
 
 
+def merge_changes(changes: DataFrame) -> DataFrame:
+    """The last change of every order, deletes included, and in ``n_changes`` how many were merged into it."""
+    key = ["source", "order_id"]
+    others = [c for c in changes.columns if c not in (*key, "n_changes")]
+    last = changes.groupBy(*key).agg(F.max_by(F.struct(*others), F.col("change_seq")).alias("_last"), F.sum("n_changes").alias("n_changes"))
+    return last.select(*key, "_last.*", "n_changes").select(*changes.columns)
+
+
 def status_history(changes: DataFrame) -> DataFrame:
     """One interval per status that an order held, numbered from 1.
 

@@ -145,6 +145,23 @@ def segment_revenue(consolidated: DataFrame, links: DataFrame, history: DataFram
         F.count(F.lit(1)).alias("n_orders"), F.coalesce(F.sum("net_amount"), F.lit(0.0)).alias("revenue"))
 
 
+def cohorts(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customers, orders, revenue and retention by month of first order, CRM segment and months since.
+
+    Everything up to the month of a customer is grouped by customer, so tables stored by customer are read in place."""
+    month = F.floor(F.col("date_key") / 10000) * 12 + F.floor(F.col("date_key") / 100) % 100 - 1
+    orders = fact.where("customer_unified_id is not null and date_key is not null").select("customer_unified_id", "net_amount", month.alias("month"))
+    monthly = orders.groupBy("customer_unified_id", "month").agg(F.count(F.lit(1)).alias("n"), F.sum("net_amount").alias("amount"))
+    first = F.min("month").over(Window.partitionBy("customer_unified_id"))
+    placed = monthly.withColumn("first", first).join(customers.select("customer_unified_id", "crm_segment").hint("merge"), "customer_unified_id")
+    found = placed.groupBy("first", "crm_segment", (F.col("month") - F.col("first")).cast("int").alias("month_no")).agg(
+        F.count(F.lit(1)).alias("n_customers"), F.sum("n").alias("n_orders"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("revenue"))
+    whole = F.max(F.when(F.col("month_no") == 0, F.col("n_customers"))).over(Window.partitionBy("first", "crm_segment"))
+    return found.select(
+        F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1).alias("cohort"), "crm_segment", "month_no",
+        "n_customers", "n_orders", "revenue", (F.col("n_customers") / whole).alias("retention"))
+
+
 def daily_active_customers(consolidated: DataFrame) -> DataFrame:
     """Orders and distinct customers per UTC day. Orders are reduced to (day, customer) pairs
     first, so a busy customer or day is combined before it is counted."""

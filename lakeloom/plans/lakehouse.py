@@ -6,17 +6,21 @@ Query functions take (spark, folder) and read the source tables from the folder.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeloom.functions.dates import utc_date
 from lakeloom.operators import analytics, cdc, identity, marts, privacy, products
 from lakeloom.session import checkpointed, job_dir
 from lakeloom.sinks import catalog as cat
+from lakeloom.sinks.batches import BatchStore
 from lakeloom.sinks.files import overwrite_parquet
 from lakeloom.sinks.versioned import VersionedTable
 from lakeloom.sources import ranges
+from lakeloom.sources.http import cached_responses
 from lakeloom.sources.tables import read_table
 
 
@@ -66,6 +70,33 @@ def orders_current_state_query(spark: SparkSession, folder: str) -> DataFrame:
     return orders_current_state_job(spark, standardized_changes(spark, folder), job_dir(spark, "orders_state", fresh=True))
 
 
+def compact_changes_job(store: BatchStore, before: dt.date) -> DataFrame:
+    """Merge the stored batches of order changes that arrived before a date into one per source, and return those.
+
+    Batches are named ``source.date``, merged ones ``source.before-date``. Later batches stay as they are, and a merge whose
+    batches are merged already does nothing."""
+    names = store.batches()
+    merged = []
+    for source in sorted({name.partition(".")[0] for name in names}):
+        old = [n for n in names if n.startswith(f"{source}.") and n.partition(".")[2].removeprefix("before-") < before.isoformat()]
+        into = f"{source}.before-{before}"
+        if old:
+            store.merge(old + [n for n in names if n == into], into, cdc.merge_changes)
+        if old or into in names:
+            merged.append(into)
+    return store.read(merged)
+
+
+def compact_changes_query(spark: SparkSession, folder: str, before: dt.date = dt.date(2025, 12, 1)) -> DataFrame:
+    """All changes stored by source and day of arrival, then those before a date merged."""
+    changes = cdc.distinct_changes(standardized_changes(spark, folder))
+    rows = changes.select("source", "change_seq", "op", "order_id", "committed_at", *cdc.ROW_FIELDS, F.lit(1).cast("long").alias("n_changes"),
+                          F.concat_ws(".", "source", utc_date("arrived_at").cast("string")).alias("batch"))
+    store = BatchStore(spark, job_dir(spark, "change_batches", fresh=True), rows.drop("batch").schema)
+    store.add_each(rows, "batch")
+    return compact_changes_job(store, before)
+
+
 def pull_changes_job(spark: SparkSession, log: DataFrame, order: str, n: int, path: str) -> DataFrame:
     """Pull a change log in ``n`` ranges of its commit order into ``path``: ``range_no``, ``n_rows``, and the smallest and
     greatest value pulled in each. A log without rows gives none. Run it again after a failure to pull what is missing."""
@@ -115,11 +146,21 @@ def crm_history_query(spark: SparkSession, folder: str) -> DataFrame:
     return crm_history_job(spark, _t(spark, folder, "crm_contacts"), job_dir(spark, "crm_history", fresh=True))
 
 
-def crm_change_events_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The pulled export is stored once; change events are derived from the stored pages."""
-    path = job_dir(spark, "crm_pages", fresh=True)
-    overwrite_parquet(_t(spark, folder, "crm_contacts"), path)
-    return identity.contact_changes(spark.read.parquet(path))
+#: How CRM pages write points in time.
+PAGE_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def crm_changes_job(requests: DataFrame, id_column: str, transport: Callable, contact: T.StructType, path: str, **options) -> DataFrame:
+    """Pull pages of CRM contacts and return the change events between the versions of each.
+
+    Responses stay under ``path``: a second run requests only what failed or is new. A page is a JSON array of
+    contacts. Raises if pages are still missing after all retries, since versions would be compared across gaps."""
+    pages = cached_responses(requests, id_column, transport, path, **options)
+    failed = pages.where("failure is not null or status not between 200 and 299").select("id", "status", "failure").first()
+    if failed is not None:
+        raise RuntimeError(f"page {failed.id} could not be pulled: status {failed.status}, {failed.failure}")
+    rows = pages.select(F.explode(F.from_json("body", T.ArrayType(contact), PAGE_TIMES)).alias("c")).select("c.*")
+    return identity.contact_changes(rows)
 
 
 def contacts_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,6 +318,21 @@ def sales_mart_query(spark: SparkSession, folder: str) -> DataFrame:
     return sales_mart_job(spark, Lakehouse(spark, folder), job_dir(spark, "sales_mart"))
 
 
+def cohort_job(spark: SparkSession, lh: Lakehouse, out_dir: str, schema: str = "sales_by_customer", buckets: int = 64) -> DataFrame:
+    """Store the sales fact and the customer dimension by customer, each in ``buckets`` that a join reads side by side, and
+    report customer cohorts from them. A rerun replaces both tables."""
+    cat.create_schema(spark, schema, out_dir)
+    tables = {"sales_fact": marts.sales_fact(lh.consolidated), "dim_customer": lh.customer_dim.drop("crm_city", "crm_age")}
+    for name, rows in tables.items():
+        (rows.repartition(buckets, "customer_unified_id").write.mode("overwrite").bucketBy(buckets, "customer_unified_id")
+         .sortBy("customer_unified_id").option("path", f"{out_dir}/{name}").saveAsTable(f"{schema}.{name}"))
+    return marts.cohorts(*[spark.table(cat.qualified(schema, name)) for name in tables])
+
+
+def cohort_query(spark: SparkSession, folder: str) -> DataFrame:
+    return cohort_job(spark, Lakehouse(spark, folder), job_dir(spark, "sales_by_customer", fresh=True), buckets=8)
+
+
 def reload_fact_date(spark: SparkSession, lh: Lakehouse, day: dt.date, schema: str = "sales_mart") -> DataFrame:
     """Replace one date_key partition of the registered fact with rows recomputed from
     the current inputs; other partitions keep their files. A date without orders ends
@@ -418,6 +474,12 @@ WHERE rn = 1 AND action <> 'DELETE'"""
 
 ORDERS_CURRENT_STATE_SQL = STANDARDIZED_CHANGES_CTE + "\nSELECT * FROM live"
 
+# Changes that arrived before December 2025: the last one of each order, and their number.
+ORDER_BATCHES_MERGED_SQL = STANDARDIZED_CHANGES_CTE + """
+SELECT source, change_seq, op, order_id, committed_at, source_customer_id, product_code, ordered_at, net_amount, quantity, channel, status, n
+FROM (SELECT *, COUNT(*) OVER (PARTITION BY source, order_id) AS n, ROW_NUMBER() OVER (PARTITION BY source, order_id ORDER BY change_seq DESC) AS back
+      FROM std WHERE arrived_at < TIMESTAMPTZ '2025-12-01 00:00:00+00') WHERE back = 1"""
+
 CHANGES_STANDARDIZED_SQL = STANDARDIZED_CHANGES_CTE + """
 SELECT source, change_seq, op, order_id, committed_at, source_customer_id, product_code, ordered_at, net_amount,
   quantity, channel, status FROM std"""

@@ -15,9 +15,11 @@ from pyspark.sql import types as T
 
 from lakeloom.functions.missing import MISSING_TOKENS
 from lakeloom.operators import payments as P
+from lakeloom.operators import running_profile
 from lakeloom.operators.exports import json_records
 from lakeloom.session import job_dir
 from lakeloom.sinks import catalog
+from lakeloom.sinks.batches import BatchStore
 from lakeloom.sinks.files import overwrite_parquet, write_json_lines
 from lakeloom.sinks.versioned import VersionedTable
 from lakeloom.sources.landing import read_json_records
@@ -398,3 +400,26 @@ def totals_merge_query(spark: SparkSession, folder: str, cutoff: dt.date = dt.da
     store.merge(later)
     store.merge(later)
     return store.totals()
+
+
+# ------------------------------------------------------------------ running profile
+
+def update_profile_job(spark: SparkSession, landed: DataFrame, path: str) -> DataFrame:
+    """Add newly landed objects to the stored profile, without rereading earlier ones, and return the profile after each
+    object so far. Objects that are stored already are left as they are, so a rerun changes nothing.
+
+    Objects land in order of their names; one that sorts before a stored one follows it all the same."""
+    store = BatchStore(spark, path)
+    before = store.read()
+    parts = running_profile.summarize_objects(landed)
+    if before is not None:
+        parts = parts.join(before.select("source_object"), "source_object", "left_anti")
+        # The last stored state stands in for everything before it.
+        last = before.orderBy(F.desc("n_rows"), F.desc("source_object")).limit(1).withColumn("source_object", F.lit(""))
+        parts = parts.unionByName(last)
+    store.add(running_profile.running(parts).where("source_object <> ''"), f"{0 if before is None else len(store.batches()):010}")
+    return running_profile.statistics(store.read())
+
+
+def profile_by_object_query(spark: SparkSession, folder: str) -> DataFrame:
+    return update_profile_job(spark, raw_payments(spark, folder), job_dir(spark, "payments_profile", fresh=True))

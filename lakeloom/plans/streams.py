@@ -5,10 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeloom.session import job_dir
+from lakeloom.plans.lakehouse import customer_links
+from lakeloom.session import checkpointed, job_dir
 from lakeloom.streaming import cdc as scdc
 from lakeloom.streaming import payments as spay
 from lakeloom.streaming import stations as sst
+from lakeloom.streaming import transactions as stx
 from lakeloom.streaming.sources import table_stream
 
 
@@ -57,3 +59,10 @@ def orders_state_stream_query(spark: SparkSession, folder: str) -> DataFrame:
     scdc.state_merge_stream(spark, _stream(spark, folder, "shop_a_changes"), _stream(spark, folder, "shop_b_changes"),
                             f"{out}/state", f"{out}/_cp")
     return scdc.read_live_state(spark, f"{out}/state")
+
+
+def transactions_stream_query(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    out = job_dir(spark, "transactions_stream", fresh=True)
+    streams = {name: _stream(spark, folder, name, max_files) for name in stx.SOURCES}
+    stx.transactions_stream(spark, streams, checkpointed(customer_links(spark, folder)), out, f"{out}/_cp")
+    return stx.read_transactions(spark, out)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.operators import cdc
+from lakeloom.sinks.batches import BatchStore, newest
 from lakeloom.streaming.sources import run_available
 
 
@@ -43,10 +44,16 @@ def hourly_created(a_stream: DataFrame, lateness: str = "3 days") -> DataFrame:
              "n_created", "created_amount")
 
 
+#: Batches that a streamed table may have before they are merged into one.
+MOST_BATCHES = 20
+
+
 def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch to a directory of its own. A replayed batch replaces its own rows only, so
-    a write that fails midway loses nothing that was stored before."""
-    batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    """Store one batch of windows. A replayed batch replaces its own rows only, so a write that fails midway loses
+    nothing that was stored before. Batches are merged as they pile up."""
+    store = BatchStore(batch.sparkSession, path)
+    store.add(batch.withColumn("batch", F.lit(batch_id)), f"{batch_id:010}")
+    store.merge_if_over(MOST_BATCHES, lambda rows: newest(rows, ["window_start"], "batch"))
 
 
 def hourly_stream(spark: SparkSession, a_stream: DataFrame, path: str, checkpoint: str, lateness: str = "3 days") -> None:
@@ -63,22 +70,26 @@ def hourly_stream(spark: SparkSession, a_stream: DataFrame, path: str, checkpoin
 
 def read_hourly(spark: SparkSession, path: str) -> DataFrame:
     """The newest row of every window."""
-    rows = spark.read.parquet(path)
-    newest = cdc.fold_latest(rows, ["window_start"], "batch")
-    return newest.select("window_start", "window_end", "n_created", "created_amount")
+    return newest(BatchStore(spark, path).read(), ["window_start"], "batch").select("window_start", "window_end", "n_created", "created_amount")
 
 
 def state_merge_stream(spark: SparkSession, a_stream: DataFrame, b_stream: DataFrame, path: str, checkpoint: str) -> None:
     """Fold each batch of changes by key and store it. The state is the fold over all batches
-    (greater commit order wins, deletes stay as tombstones), so a replay changes nothing."""
+    (greater commit order wins, deletes stay as tombstones), so neither a replay nor a merge of batches changes it."""
     std = cdc.standardize_shop_a(a_stream).unionByName(cdc.standardize_shop_b(b_stream))
 
+    store = BatchStore(spark, path, cdc.CHANGE_SCHEMA)
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return cdc.current_state(rows).select(*cdc.CHANGE_SCHEMA.fieldNames())
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(cdc.current_state(batch).select(*cdc.CHANGE_SCHEMA.fieldNames()), path, batch_id)
+        store.add(fold(batch), f"{batch_id:010}")
+        store.merge_if_over(MOST_BATCHES, fold)
 
     q = std.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_available(q)
 
 
 def read_live_state(spark: SparkSession, path: str) -> DataFrame:
-    return cdc.live_orders(cdc.current_state(spark.read.parquet(path).drop("batch")))
+    return cdc.live_orders(cdc.current_state(BatchStore(spark, path, cdc.CHANGE_SCHEMA).read()))

@@ -33,10 +33,16 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTy
 
 def run_available(query) -> None:
     """Wait for an availableNow query and surface its failure. Rows that came too late for the
-    watermark would be missing from the result, so they fail the run too."""
-    query.awaitTermination()
+    watermark would be missing from the result, so they fail the run too.
+
+    A query remembers only its last triggers (100 by default), so they are counted while it runs."""
+    late: dict[int, int] = {}
+    running = True
+    while running:
+        running = not query.awaitTermination(1)
+        for p in query.recentProgress:
+            late[p["batchId"]] = max(late.get(p["batchId"], 0), sum(op["numRowsDroppedByWatermark"] for op in p["stateOperators"]))
     if query.exception() is not None:
         raise query.exception()
-    late = sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"])
-    if late:
-        raise RuntimeError(f"{late} rows arrived behind the watermark; allow more lateness or read them in order")
+    if sum(late.values()):
+        raise RuntimeError(f"{sum(late.values())} rows arrived behind the watermark; allow more lateness or read them in order")
