@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import date_key, utc_date, utc_month
@@ -63,14 +63,36 @@ def date_dimension(live: DataFrame) -> DataFrame:
     )
 
 
-def sales_fact(consolidated: DataFrame) -> DataFrame:
+def sales_fact(consolidated: DataFrame, *more: str | Column) -> DataFrame:
+    """The fact columns of each order, and ``more``."""
     return consolidated.select(
         "source", "order_id",
         F.when(F.col("ordered_at").isNotNull(), date_key(utc_date("ordered_at"))).alias("date_key"),
-        "customer_unified_id", "product_unified_id", "quantity", "net_amount",
+        "customer_unified_id", "product_unified_id", "quantity", "net_amount", *more,
     )
 
 
+def load_effects(versions: DataFrame) -> DataFrame:
+    """What the load of each day does to the fact: orders added to, removed from and changed on every order date.
+
+    ``versions`` are the changes of orders with their fact columns, ``op``, ``change_seq`` and ``load_date``. An order stands as
+    its greatest change so far says, so a late change that was overtaken has no effect. An order that moves to
+    another date leaves one and joins the other."""
+    fields = ["date_key", "customer_unified_id", "product_unified_id", "quantity", "net_amount"]
+    daily = versions.groupBy("source", "order_id", "load_date").agg(F.max(F.struct("change_seq", "op", *fields)).alias("last"))
+    loads = Window.partitionBy("source", "order_id").orderBy("load_date")
+    stands = F.max("last").over(loads.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    states = daily.select("source", "order_id", "load_date", stands.alias("s"))
+    states = states.select("source", "order_id", "load_date", F.when(F.col("s.op") == "upsert", F.struct(*[F.col(f"s.{f}") for f in fields])).alias("now"))
+    states = states.withColumn("was", F.lag("now").over(loads)).where("load_date is not null and not (now <=> was)")
+    stays = F.col("now").isNotNull() & F.col("was").isNotNull() & F.col("now.date_key").eqNullSafe(F.col("was.date_key"))
+    effects = F.when(stays, F.array(F.struct(F.col("now.date_key").alias("date_key"), F.lit("changed").alias("effect")))).otherwise(F.array_compact(F.array(
+        F.when(F.col("now").isNotNull(), F.struct(F.col("now.date_key").alias("date_key"), F.lit("added").alias("effect"))),
+        F.when(F.col("was").isNotNull(), F.struct(F.col("was.date_key").alias("date_key"), F.lit("removed").alias("effect"))))))
+    return states.select("load_date", F.inline(effects)).groupBy("load_date", "date_key").agg(
+        *[F.count_if(F.col("effect") == e).alias(f"n_{e}") for e in ("added", "changed", "removed")])
+
+
 def spend_summary(consolidated: DataFrame) -> DataFrame:
     c = consolidated.where(F.col("customer_unified_id").isNotNull())
     return c.groupBy("customer_unified_id").agg(

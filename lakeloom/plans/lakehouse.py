@@ -16,7 +16,7 @@ from lakeloom.functions.dates import utc_date
 from lakeloom.operators import analytics, cdc, identity, marts, privacy, products
 from lakeloom.session import checkpointed, job_dir
 from lakeloom.sinks import catalog as cat
-from lakeloom.sinks.batches import BatchStore
+from lakeloom.sinks.batches import BatchStore, newest
 from lakeloom.sinks.files import overwrite_parquet
 from lakeloom.sinks.versioned import VersionedTable
 from lakeloom.sources import ranges
@@ -318,6 +318,39 @@ def sales_mart_query(spark: SparkSession, folder: str) -> DataFrame:
     return sales_mart_job(spark, Lakehouse(spark, folder), job_dir(spark, "sales_mart"))
 
 
+def daily_load_job(spark: SparkSession, changes: DataFrame, links: DataFrame, catalog: DataFrame, path: str) -> DataFrame:
+    """Load changes into the sales fact under ``path``, day of arrival by day of arrival, and return what each day did.
+
+    The fact is stored by order date, and only dates whose rows differ in the end are written again. Changes that
+    are loaded already have no effect. ``read_loaded_fact`` gives the fact."""
+    orders, fact = BatchStore(spark, f"{path}/orders"), BatchStore(spark, f"{path}/fact")
+    distinct = cdc.distinct_changes(changes).withColumnRenamed("committed_at", "changed_at")
+    new = marts.consolidate(distinct, links, catalog)
+    new = marts.sales_fact(new, "op", "change_seq", utc_date("arrived_at").alias("load_date"))
+    before = orders.read()
+    # The state before this load comes first, as if loaded on no date.
+    versions = new if before is None else new.unionByName(before.withColumn("load_date", F.lit(None).cast("date")))
+    versions = checkpointed(versions)
+    effects = checkpointed(marts.load_effects(versions))
+    state = checkpointed(newest(versions.drop("load_date"), ["source", "order_id"], "change_seq"))
+
+    day = F.coalesce(F.col("date_key").cast("string"), F.lit("none"))
+    touched = effects.select(day.alias("day")).distinct()
+    rows = state.where(F.col("op") == cdc.UPSERT).drop("op", "change_seq").withColumn("day", day).join(touched, "day", "left_semi")
+    fact.add_each(rows, "day", instead_of=[r.day for r in touched.collect()])
+    orders.add(state, "state")
+    return effects.select("load_date", "date_key", "n_added", "n_changed", "n_removed")
+
+
+def read_loaded_fact(spark: SparkSession, path: str) -> DataFrame:
+    return BatchStore(spark, f"{path}/fact").read()
+
+
+def daily_load_query(spark: SparkSession, folder: str) -> DataFrame:
+    lh = Lakehouse(spark, folder)
+    return daily_load_job(spark, standardized_changes(spark, folder), lh.links, lh.catalog, job_dir(spark, "daily_load", fresh=True))
+
+
 def cohort_job(spark: SparkSession, lh: Lakehouse, out_dir: str, schema: str = "sales_by_customer", buckets: int = 64) -> DataFrame:
     """Store the sales fact and the customer dimension by customer, each in ``buckets`` that a join reads side by side, and
     report customer cohorts from them. A rerun replaces both tables."""

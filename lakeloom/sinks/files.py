@@ -22,7 +22,8 @@ def list_data_files(spark: SparkSession, path: str) -> list[str]:
     fs, p = hadoop_fs(spark, path)
     if not fs.exists(p):
         return []
-    root = p.toString().rstrip("/")
+    # Listed files carry the full URI, so the root must too.
+    root = fs.makeQualified(p).toString().rstrip("/")
     it = fs.listFiles(p, True)
     out = []
     while it.hasNext():
