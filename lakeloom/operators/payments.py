@@ -190,8 +190,12 @@ def merchant_registry(detail: DataFrame) -> DataFrame:
 
 
 def duplicate_ids(raw: DataFrame) -> DataFrame:
-    """Ids on two or more landed rows, with their number of distinct versions and objects."""
+    """Ids on two or more landed rows, with their number of distinct versions and objects.
+
+    Most ids occur once, so repeated ones are found first, and only their rows are compared."""
     rows = raw.where(~is_missing("id"))
+    repeated = rows.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    rows = rows.join(repeated, "id", "left_semi")
     version = F.struct(*[F.col(c) for c in CSV_FIELDS])
     return (
         rows.groupBy("id")
@@ -200,7 +204,6 @@ def duplicate_ids(raw: DataFrame) -> DataFrame:
             F.countDistinct(version).alias("n_versions"),
             F.countDistinct("source_object").alias("n_objects"),
         )
-        .where(F.col("n_rows") >= 2)
     )
 
 

@@ -94,10 +94,9 @@ def stored_response(request, timeout: float) -> tuple[int, str]:
 
 def fetch_replay_query(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored fetch replayed through the fetch step, without a network."""
-    snaps = snapshots(spark, folder)
-    answers = fetch_requests(snaps.select("snapshot_id", "http_status", "body"), "snapshot_id", stored_response, timeout=30.0, retries=0)
-    return snaps.select("snapshot_id", "feed_url").join(answers, F.col("snapshot_id") == F.col("id")).select(
-        "snapshot_id", "feed_url", F.col("status").alias("http_status"), "body", response_error("status", "body").alias("error"))
+    snaps = snapshots(spark, folder).select("snapshot_id", "feed_url", "http_status", "body")
+    answers = fetch_requests(snaps, "snapshot_id", stored_response, timeout=30.0, retries=0, keep=["feed_url"])
+    return answers.select(F.col("id").alias("snapshot_id"), "feed_url", F.col("status").alias("http_status"), "body", response_error("status", "body").alias("error"))
 
 
 # ------------------------------------------------------------------ history jobs
