@@ -69,12 +69,10 @@ class WordEncoder:
 
     def encode_word(self, word: str) -> bytes:
         """The ids of a text without blanks, by the tokenizer."""
-        if "<" in word and any(s in word for s in self.specials):
+        # Which characters are letters differs between versions of Unicode, and newer ones lie beyond Latin.
+        if BEYOND_LATIN(word) or "<" in word and any(s in word for s in self.specials):
             return _packed(self.whole.encode(word, add_special_tokens=False).ids)
-        if not self.lowers or BEYOND_LATIN(word):
-            plain = self.normalize(word)
-        else:
-            plain = word.lower()
+        plain = word.lower() if self.lowers else self.normalize(word)
         pieces = [plain] if self.keeps_letters and plain.isalpha() else self.pieces(plain)
         ids = []
         for piece in pieces:

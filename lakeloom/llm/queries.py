@@ -71,13 +71,14 @@ def ratio_query(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     trusted = _table(spark, folder, "labels").where("quality = 1 and toxic = 0").select("doc_id")
     rules = ratio_filter.rules_of(F.col("text"), ratio_filter.fit_ratios(docs, trusted))
-    return docs.select("doc_id", rules.alias("rules")).select("doc_id", "rules.*")
+    found = docs.select("doc_id", rules.alias("rules")).select("doc_id", "rules.*")
+    return found.select(*[c for c in found.columns if c != "score"], "score")
 
 
 def packing_query(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document in packed sequences of 4096 tokens."""
     pieces = packing.pack_documents(_table(spark, folder, "documents"), _tokenizer(), END_ID, capacity=4096)
-    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def similar_documents_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,18 +91,25 @@ def fit_ratios(
 ) -> RatioModel:
     """Count words and pairs of all ``docs``, and of those whose id is in ``trusted_ids``.
 
-    ``trusted_ids`` has one column. A task sends one row per bucket, whatever it has read.
+    ``trusted_ids`` has one column. Texts stay where they are: what meets the ids is two bytes for each word and pair.
+    A task sends one row per bucket, whatever it has read.
     """
+
+    @pandas_udf("binary")
+    def packed(texts: pd.Series) -> pd.Series:
+        return pd.Series([buckets(word_hashes(t)).astype(np.uint16).tobytes() for t in texts], dtype=object)
+
     ids = trusted_ids.toDF("trusted_id").dropna().distinct()
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    rows = rows.join(ids, F.col("id") == F.col("trusted_id"), "left")
-    rows = rows.select("text", F.col("trusted_id").isNotNull().alias("trusted"))
+    rows = docs.select(F.col(id_column).alias("id"), packed(F.col(text_column)).alias("buckets"))
+    # Merging at every size keeps the plan, and so the memory it needs, the same.
+    rows = rows.join(ids.hint("merge"), F.col("id") == F.col("trusted_id"), "left")
+    rows = rows.select("buckets", F.col("trusted_id").isNotNull().alias("trusted"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, 1 << BITS), np.int64)
         for batch in batches:
-            for text, trusted in zip(batch.column(0), batch.column(1).to_pylist()):
-                found = np.bincount(buckets(word_hashes(text.as_py())), minlength=1 << BITS)
+            for own, trusted in zip(batch.column(0), batch.column(1).to_pylist()):
+                found = np.bincount(np.frombuffer(own.as_py(), np.uint16), minlength=1 << BITS)
                 totals[0] += found
                 if trusted:
                     totals[1] += found

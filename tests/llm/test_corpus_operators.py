@@ -62,6 +62,14 @@ def test_word_encoder_equals_the_tokenizer(tokenizer, texts):
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+def test_word_encoder_knows_every_character(tokenizer):
+    whole, words = Tokenizer.from_file(tokenizer), WordEncoder(tokenizer)
+    letters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = [" ".join(f"a{c}b {c}" for c in letters[i : i + 500]) for i in range(0, len(letters), 500)]
+    for text, encoded in zip(texts, whole.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(words.encode(text), np.uint32).tolist() == encoded.ids, ascii(text[:20])
+
+
 def test_token_files_round_trip(spark, docs, empty, texts, tokenizer, tmp_path):
     token_files.write_token_files(docs, f"{tmp_path}/a", tokenizer, end_id=2)
     rows = token_files.read_token_files(spark, f"{tmp_path}/a").orderBy("doc_id").collect()
