@@ -5,10 +5,13 @@ that arrive later are profiled on their own."""
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeloom.operators.privacy import scan_personal_data
 from lakeloom.session import job_dir
 from lakeloom.sinks.versioned import VersionedTable
 from lakeloom.sources.tables import read_table
@@ -96,3 +99,8 @@ def read_changes(spark: SparkSession, path: str) -> DataFrame:
 
 def source_catalog_query(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_catalog(spark, {name: read_table(spark, folder, name) for name in TABLES}, job_dir(spark, "source_catalog"))
+
+
+def personal_data_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Text columns of all source tables, with the emails, phone numbers and card numbers they hold."""
+    return functools.reduce(DataFrame.unionByName, [scan_personal_data(read_table(spark, folder, name), name) for name in TABLES])

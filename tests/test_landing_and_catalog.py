@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeloom.operators import feed
+from lakeloom.operators.privacy import scan_personal_data
 from lakeloom.plans import lakehouse, source_catalog
 from lakeloom.sources import landing, ranges
 
@@ -93,3 +94,12 @@ def test_feed_quarantine(spark):
         (0, 3): ("missing_key", ["num_bikes_available", "num_docks_available"]),
         (1, None): ("http_status", []), (2, None): ("not_json", []), (3, None): ("not_json", []), (4, None): ("no_station_list", [])}
     assert feed.typed_records(snaps).count() == 1
+
+
+def test_personal_data_is_counted_by_kind(spark):
+    """Made-up addresses and numbers; the card numbers are well-known test numbers."""
+    values = ["a@b.c", " x.y@mail.example ", "a@.b.c", "a@b.", "a@.b", "a b@c.d", "a@b@c.d", "@b.c", "a@b c.d", "55 1234 5678", "+52 (55) 1234-5678", "53 5512345678",
+              "55.1234.567", "4111 1111 1111 1111", "4111-1111-1111-1112", "4222222222222", "5500000000000004x", "", None]
+    table = spark.createDataFrame([(i, v, (v, i)) for i, v in enumerate(values)], "id long, text string, more struct<note:string,n:long>")
+    found = sorted(tuple(r) for r in scan_personal_data(table, "t").collect())
+    assert found == [("t", "more.note", 18, 3, 2, 2), ("t", "text", 18, 3, 2, 2)]
