@@ -41,20 +41,20 @@ def learn_languages(
 ) -> LanguageModel:
     """Build the dictionaries from ``labelled`` rows.
 
-    Each language gives excerpts of at most ``excerpt`` characters from at most ``texts`` texts,
-    picked by a hash of the text: reruns agree, and what the driver gets is bounded. The hash also
-    sets where in its text an excerpt starts, so that headers shared by many texts don't stand for
-    their language. Rows without a language or text teach nothing.
+    Each language gives excerpts of at most ``excerpt`` characters from at most ``texts`` different
+    texts, picked by a hash of the text: reruns agree, copies count once, and what the driver gets is
+    bounded. The hash also sets where in its text an excerpt starts, so that headers shared by many
+    texts don't stand for their language. Rows without a language or text teach nothing.
     """
-    rows = labelled.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).dropna()
-    rows = rows.withColumn("h", F.xxhash64("text"))
-    start = 1 + F.pmod("h", F.greatest(F.length("text") - excerpt, F.lit(0)) + 1).cast("int")
-    rows = rows.select("lang", F.substring("text", start, F.lit(excerpt)).alias("text"), "h")
-    # Each partition sends its first texts of a language; they are sifted by groups of partitions, then as a whole.
-    rows = rows.withColumn("group", F.floor(F.spark_partition_id() / 32))
+    rows = labelled.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).dropna().withColumn("h", F.xxhash64("text"))
+    # Only hashes are sifted, first by groups of each language's texts and then as a whole.
+    first = rows.select("lang", "h").distinct().withColumn("group", F.pmod("h", F.lit(64)))
     for keys in (["lang", "group"], ["lang"]):
-        first = Window.partitionBy(*keys).orderBy("h", "text")
-        rows = rows.withColumn("n", F.row_number().over(first)).where(F.col("n") <= texts)
+        first = first.withColumn("n", F.row_number().over(Window.partitionBy(*keys).orderBy("h"))).where(F.col("n") <= texts)
+    start = 1 + F.pmod("h", F.greatest(F.length("text") - excerpt, F.lit(0)) + 1).cast("int")
+    # The hashes are at most ``texts`` for each language.
+    taken = rows.join(F.broadcast(first.select("lang", "h", "n")), ["lang", "h"])
+    rows = taken.groupBy("lang", "n").agg(F.min(F.substring("text", start, F.lit(excerpt))).alias("text"))
     picked = rows.orderBy("lang", "n").collect()
     return model_of([(row.lang, row.text) for row in picked], min_margin)
 
