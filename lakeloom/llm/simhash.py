@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -236,8 +236,15 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 3, radius: int = 2) -> DataFrame:
     """``docs`` with all their columns, but of each component only the document with the smallest id.
 
-    Rows without an id can't be told apart and all stay.
+    Rows that share an id are one document, and the one whose text sorts first stands for it. A row
+    without an id is known by its text, and only stays if no document with an id is close to it.
     """
-    found = near_duplicates(docs, id_column, text_column, shingle, radius)
-    copies = found.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, docs[id_column] == copies["copy_id"], "left_anti")
+    unnamed = F.lit(1 << 62) + F.pmod(F.xxhash64(text_column), F.lit(1 << 62))
+    rows = docs.select(F.coalesce(F.col(id_column).cast("long"), unnamed).alias("key"), F.struct("*").alias("doc"))
+    text = F.col("doc")[text_column]
+    # Repeats are mostly dropped before rows move, and the join below finds the others where it needs them.
+    repeats = Window.partitionBy("key").orderBy(text)
+    once = rows.withColumn("n", F.row_number().over(repeats)).where("n = 1")
+    found = near_duplicates(rows.select("key", text.alias("text")), "key", "text", shingle, radius)
+    copies = found.where("doc_id <> component_id").select(F.col("doc_id").alias("key")).distinct()
+    return once.join(copies, "key", "left_anti").select("doc.*")
