@@ -1,9 +1,10 @@
-"""Quality classifier trained without labels, from heuristics that overlap.
+"""Quality classifier trained without labels, from heuristics that overlap and may disagree.
 
-Several heuristics each find one fault and are silent otherwise; another speaks for plain prose.
-Expectation-maximisation estimates how often each is right from how they agree, and so gives
-every pattern of votes a probability of quality. These probabilities train a linear scorer over
-hashed word shapes, which judges all documents, also those on which the heuristics are silent.
+Each heuristic measures one thing and votes good, poor or not at all on that alone, so a text of
+symbols may still look good to the one that counts repeated words. Expectation-maximisation
+estimates from all votes how often each heuristic is right on good and on poor documents, and how
+many documents are good; that gives every pattern of votes a probability of quality. These
+probabilities train a linear scorer over hashed word shapes, which judges all documents.
 """
 
 import functools
@@ -21,15 +22,23 @@ GOOD, POOR, SILENT = "1", "0", "-"
 
 SYMBOLS = "#*$%&|<>{}[]\\^~="
 
-#: Fault, highest value in plain prose, lowest value that counts as the fault.
-FAULTS = (
+#: Marks that sentences need; there should be few of them to a word.
+MARKS = ".,;:!?"
+
+#: What a heuristic measures, the highest value that it calls good and the lowest that it calls poor.
+HEURISTICS = (
     ("symbols per word", 0.01, 0.10),
-    ("words that repeat the last one", 0.03, 0.05),
+    ("words that repeat the last one", 0.02, 0.05),
     ("words in capitals", 0.03, 0.15),
-    ("words seen before", 0.45, 0.60),
-    ("lack of sentence ends", 0.70, 0.80),
+    ("words seen before", 0.35, 0.55),
+    ("symbols and marks per word", 0.35, 0.80),
+    ("distance of the share of bare words from that of prose", 0.12, 0.20),
+    ("word pairs seen before", 0.10, 0.25),
 )
 
+#: Share of words in prose that no mark touches, and the fewest words on which it is judged.
+BARE_WORDS, ENOUGH_WORDS = 0.82, 40
+
 #: Buckets of hashed word shapes; the last two features are repeated and seen words.
 SHAPES = 1 << 9
 
@@ -43,47 +52,71 @@ PIECE = 40
 REMEMBER = 300_000
 
 
-def _facts(text: str, words: list[str]) -> list[float]:
+def _measures(text: str, words: list[str]) -> list[float]:
     # Ten words more in the divisor keep one odd word from condemning a short text.
     n = len(words) + 10
+    symbols = sum(map(text.count, SYMBOLS))
+    bare = abs(sum(map(str.isalpha, words)) / len(words) - BARE_WORDS) if len(words) > ENOUGH_WORDS else 0.15
     return [
-        sum(map(text.count, SYMBOLS)) / n,
+        symbols / n,
         sum(map(eq, words, words[1:])) / n,
         sum(map(str.isupper, words)) / n,
         (len(words) - len(set(words))) / n,
-        1 - min(1.0, 25 * sum(map(text.count, ".?!…。")) / n) if len(words) > 40 else 0.65,
+        (symbols + sum(map(text.count, MARKS))) / n,
+        bare,
+        (len(words) - 1 - len(set(zip(words, words[1:])))) / n,
     ]
 
 
 def votes(text: str | None) -> str:
-    """One letter per fault, and one for plain prose. A text without a word has every fault."""
+    """One letter per heuristic. A text without a word is poor to all of them."""
     words = text.split() if text else []
     if not words:
-        return POOR * len(FAULTS) + SILENT
-    facts = _facts(text, words)
-    found = "".join([POOR if x >= least else SILENT for x, (_, _, least) in zip(facts, FAULTS)])
-    return found + (GOOD if all(x <= most for x, (_, most, _) in zip(facts, FAULTS)) else SILENT)
+        return POOR * len(HEURISTICS)
+    return "".join([GOOD if x <= good else POOR if x >= poor else SILENT for x, (_, good, poor) in zip(_measures(text, words), HEURISTICS)])
+
+
+@dataclass(frozen=True)
+class Labellers:
+    """What the votes say about those who cast them.
+
+    ``right_on_good`` and ``right_on_poor`` hold each labeller's share of right votes on good and on
+    poor documents, ``good_share`` is the share of good documents, and ``quality`` maps each pattern
+    of votes to its probability of quality.
+    """
+
+    right_on_good: list[float]
+    right_on_poor: list[float]
+    good_share: float
+    quality: dict[str, float]
 
 
-def pattern_quality(counts: dict[str, int], rounds: int = 100) -> dict[str, float]:
-    """Probability of quality for each pattern of votes, by expectation-maximisation.
+def judge_labellers(counts: dict[str, int], rounds: int = 500) -> Labellers:
+    """Estimate labellers by expectation-maximisation from the number of documents per pattern of votes.
 
-    A heuristic that votes is right with one accuracy, whatever the document's class; silence
-    says nothing, and both classes are equally likely beforehand. Accuracies start at 0.9.
+    Votes are taken as independent within a class, and silence says nothing. All labellers start as right
+    on 0.8 of either class, with half of the documents good; ten made-up votes hold back those that rarely vote.
+    Labellers must overlap: where no two of them vote on a document, nothing tells the classes apart.
     """
     if not counts:
-        return {}
+        return Labellers([], [], 0.5, {})
     patterns = sorted(counts)
-    n = np.array([counts[p] for p in patterns], float)[:, None]
-    cast = np.array([[{GOOD: 1, POOR: -1, SILENT: 0}[v] for v in p] for p in patterns], float)
-    right = np.full(cast.shape[1], 0.9)
+    n = np.array([counts[p] for p in patterns], float)
+    up, down = (np.array([[v == vote for v in p] for p in patterns], float) for vote in (GOOD, POOR))
+    rates = np.full(2 * up.shape[1] + 1, 0.8)
+    rates[-1] = 0.5
     for _ in range(rounds):
-        good = 1 / (1 + np.exp(-cast @ np.log(right / (1 - right))))
-        agrees = np.where(cast > 0, good[:, None], 1 - good[:, None]) * (cast != 0)
-        before, right = right, ((n * agrees).sum(axis=0) + 9) / ((n * (cast != 0)).sum(axis=0) + 10)
-        if np.abs(right - before).max(initial=0) < 1e-6:
+        on_good, on_poor = rates[:-1].reshape(2, -1)
+        odds = up @ np.log(on_good / (1 - on_poor)) - down @ np.log(on_poor / (1 - on_good)) + np.log(rates[-1] / (1 - rates[-1]))
+        quality = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
+        good, poor = n * quality, n * (1 - quality)
+        before, rates = rates, np.concatenate([
+            (good @ up + 8) / (good @ (up + down) + 10), (poor @ down + 8) / (poor @ (up + down) + 10), [(good.sum() + 1) / (n.sum() + 2)],
+        ])
+        if np.abs(rates - before).max() < 1e-6:
             break
-    return dict(zip(patterns, good.tolist()))
+    on_good, on_poor = rates[:-1].reshape(2, -1).tolist()
+    return Labellers(on_good, on_poor, float(rates[-1]), dict(zip(patterns, quality.tolist())))
 
 
 class _Shapes(dict):
@@ -154,12 +187,12 @@ def train_scorer(x: np.ndarray, good: np.ndarray, steps: int = 600, rate: float
     return QualityModel(w.astype(np.float32).tobytes())
 
 
-def fit_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", sample: int = 6000) -> QualityModel:
+def fit_quality(docs: DataFrame, text_column: str = "text", sample: int = 6000) -> QualityModel:
     """Learn a quality model from unlabelled ``docs``.
 
-    The votes of all documents enter the estimate, as counts per pattern (at most two to the
-    power of the number of heuristics). About ``sample`` documents, picked by a hash of their
-    id, train the scorer.
+    The votes of all rows enter the estimate, as counts per pattern (at most three to the power of the
+    number of heuristics). At most about ``sample`` different texts, picked by a hash, train the scorer:
+    repeated rows and copies train it once. Other columns are ignored. Without rows, every text scores 0.5.
     """
 
     @pandas_udf("string")
@@ -172,12 +205,12 @@ def fit_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     text = F.col(text_column)
     counts = {r[0]: r[1] for r in docs.select(cast(text).alias("votes")).groupBy("votes").count().collect()}
-    quality = pattern_quality(counts)
+    quality = judge_labellers(counts).quality
     part = min(1.0, sample / max(1, sum(counts.values())))
-    picked = docs.where(F.pmod(F.xxhash64(id_column), F.lit(1 << 30)) < int(part * (1 << 30)))
+    picked = docs.select(text).where(F.pmod(F.xxhash64(text), F.lit(1 << 30)) < int(part * (1 << 30))).distinct()
     rows = picked.select(cast(text).alias("votes"), shares(text).alias("x")).collect()
     x = np.array([np.frombuffer(r.x, np.float32) for r in rows]).reshape(-1, SHAPES + 2)
-    return train_scorer(x, np.array([quality.get(r.votes, 0.5) for r in rows]))
+    return train_scorer(x, np.array([quality[r.votes] for r in rows]))
 
 
 def quality_of(text: Column, model: QualityModel) -> Column:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from urllib.parse import urljoin
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -131,6 +132,14 @@ def test_languages_are_learned_behind_a_shared_header(spark):
         assert language.identify(words, model)[::2] == (lang, True)
 
 
+def test_copies_teach_a_language_once(spark):
+    """Made-up texts, most of them copies of a few."""
+    rows = [("en", f"text number {min(i, 40)} of a small set") for i in range(4000)] + [("en", None), (None, "no language")]
+    model = language.learn_languages(spark.createDataFrame(rows, "lang string, text string"), texts=60)
+    (lang, sample), = model.samples
+    assert lang == "en" and sorted(sample.decode().split("\n")) == sorted({text for lang, text in rows[:4000]})
+
+
 def test_language_of_odd_texts(empty):
     pairs = [("en", "the house and the garden with a dog"), ("de", "das haus und der garten mit einem hund")] * 3
     model = language.model_of(pairs)
@@ -308,6 +317,15 @@ def test_dropping_near_duplicates_keeps_one_of_each(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_repeated_and_unnamed_rows_stay_once(spark):
+    said = ["a quiet river runs past the old stone houses", "seven boats wait for calm weather in the harbour", "nobody knows why the lamp went out"]
+    rows = [(1, said[0]), (1, said[0]), (4, said[0]), (None, said[0]), (None, said[1]), (None, said[1]), (2, said[2])]
+    table = spark.createDataFrame([(*r, "clash", 0) for r in rows], "doc_id long, text string, key string, n int")
+    kept = simhash.drop_near_duplicates(table)
+    assert kept.columns == table.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, said[0]), (None, said[1]), (2, said[2])} and kept.count() == 3
+
+
 def test_quality_model_agrees_with_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
@@ -321,8 +339,33 @@ def test_quality_of_odd_texts(docs, empty):
     scores = docs.select("text", quality_model.quality_of(F.col("text"), quality_model.fit_quality(docs)).alias("p")).collect()
     assert all(r.p == 0 for r in scores if not (r.text or "").strip()) and all(0 <= r.p <= 1 for r in scores)
     assert quality_model.fit_quality(empty).score("some words") == 0.5
-    agreed = quality_model.pattern_quality({"00-": 50, "0--": 10, "--1": 300, "---": 5})
-    assert agreed["00-"] < agreed["0--"] < agreed["---"] == 0.5 < agreed["--1"]
+    agreed = quality_model.judge_labellers({"00-": 50, "000": 20, "0--": 10, "111": 300, "--1": 30, "---": 5}).quality
+    assert agreed["00-"] < agreed["0--"] < 0.5 < agreed["---"] < agreed["--1"]
+    assert quality_model.judge_labellers({}).quality == {}
+
+
+def test_accuracies_of_labellers_are_recovered():
+    """Made-up labellers that are right at known rates, and silent on a fifth of the documents."""
+    rng = np.random.default_rng(6)
+    on_good, on_poor = np.array([0.95, 0.9, 0.7, 0.85, 0.6]), np.array([0.6, 0.9, 0.8, 0.55, 0.95])
+    good = rng.random(40_000) < 0.7
+    right = rng.random((len(good), 5)) < np.where(good[:, None], on_good, on_poor)
+    cast = np.where(rng.random(right.shape) < 0.2, "-", np.where(right == good[:, None], "1", "0"))
+    found = quality_model.judge_labellers(Counter(map("".join, cast)))
+    assert found.right_on_good == pytest.approx(on_good, abs=0.03)
+    assert found.right_on_poor == pytest.approx(on_poor, abs=0.03)
+    assert found.good_share == pytest.approx(0.7, abs=0.03)
+
+
+def test_heuristics_disagree_on_documents_and_the_estimate_decides():
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    texts = pq.read_table(f"{folder}/documents.parquet", columns=["text"])["text"].to_pylist()
+    counts = Counter(map(quality_model.votes, texts))
+    split = {p: n for p, n in counts.items() if {"0", "1"} <= set(p)}
+    found = quality_model.judge_labellers(counts)
+    assert sum(split.values()) > 0.05 * len(texts)
+    assert max(found.right_on_good) > 0.95 and min(found.right_on_poor) < 0.6
+    assert any(p.count("1") > p.count("0") and found.quality[p] < 0.5 for p in split)
 
 
 def test_shapes_cover_text_without_blanks():
