@@ -8,6 +8,9 @@ stored distances rules out pages and entries before their own distance is comput
 
 The largest inner product is the smallest distance once every stored vector gets one more
 component that brings all of them to the same length, and queries get a zero there.
+
+Each tree holds vectors of one neighbourhood. A query knows from a sample of the stored vectors which
+score it must reach, so trees far from it are left after a few distances.
 """
 
 import heapq
@@ -20,8 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeloom.session import checkpointed
+
 PAGE = 64
 
+#: Neighbourhoods that the vectors are dealt out by.
+REGIONS = 64
+
 #: Slack for rounding in distances; scores themselves are exact integers.
 SLACK = 1e-6
 
@@ -48,6 +56,7 @@ class Tree:
     group_route: np.ndarray
     group_radius: np.ndarray
     length: float
+    compared: int = 0
 
     @staticmethod
     def build(ids: np.ndarray, vectors: np.ndarray) -> "Tree":
@@ -69,12 +78,15 @@ class Tree:
             group_start, group_route, group_radius, float(squares.max()),
         )
 
-    def search(self, own: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
-        """The ``k`` best (score, -id) pairs for an integer vector, without the row ``own``."""
+    def search(self, own: int, query: np.ndarray, k: int, floor: float = -np.inf) -> list[tuple[int, int]]:
+        """The ``k`` best (score, -id) pairs for an integer vector, without the row ``own``.
+
+        Pairs with a score below ``floor`` may be missing. ``compared`` counts the scores computed.
+        """
         square = float(query @ query)
         routed = np.append(query, 0.0)
         best: list[tuple[int, int]] = []
-        reach = np.inf
+        reach = self._reach(square, floor)
         far = np.sqrt(((self.group_route - routed) ** 2).sum(axis=1))
         heap = [(max(0.0, d - r), True, g, d) for g, (d, r) in enumerate(zip(far.tolist(), self.group_radius.tolist()))]
         heapq.heapify(heap)
@@ -93,6 +105,7 @@ class Tree:
             a, b = self.page_start[at], self.page_start[at + 1]
             rows = a + np.flatnonzero(np.abs(distance - self.to_page[a:b]) <= reach)
             scores = self.vectors[rows] @ query
+            self.compared += len(rows)
             if len(best) == k:
                 good = scores >= best[0][0]
                 rows, scores = rows[good], scores[good]
@@ -104,9 +117,13 @@ class Tree:
                 else:
                     heapq.heappushpop(best, (int(score), -i))
             if len(best) == k:
-                reach = np.sqrt(max(0.0, square + self.length - 2 * best[0][0])) * (1 + SLACK) + SLACK
+                reach = min(reach, self._reach(square, best[0][0]))
         return best
 
+    def _reach(self, square: float, score: float) -> float:
+        """The distance at which a stored vector has this score with a query of squared length ``square``."""
+        return np.sqrt(max(0.0, square + self.length - 2 * score)) * (1 + SLACK) + SLACK
+
 
 def _near_together(points: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """``rows`` ordered so that each page holds points close to each other."""
@@ -157,6 +174,7 @@ def top_k(
     scale: int = 256,
     tree_size: int = 1 << 14,
     query_block: int = 512,
+    sample: int = 2048,
 ) -> DataFrame:
     """The ``k`` highest inner products of every query row with all other rows.
 
@@ -169,33 +187,59 @@ def top_k(
 
     Of rows with equal vectors only the ``k + 1`` smallest ids can appear in a result, so only
     those are indexed. Every tree holds at most ``tree_size`` vectors and meets every block of
-    queries once.
+    queries once. About ``sample`` rows, picked by a hash, say which vectors are neighbours and where
+    a search may start; they don't change the result.
     """
     rows = vectors.select(F.col(id_column).alias("id"), quantized(F.col(vector_column), scale).alias("v"), is_query.alias("q"))
     rows = rows.where("id is not null and v is not null")
     same = Window.partitionBy("v").orderBy("id")
     indexed = rows.select("id", "v").withColumn("n", F.dense_rank().over(same)).where(F.col("n") <= k + 1).select("id", "v").distinct()
-    trees = _blocks(indexed, tree_size)
-    queries = _blocks(rows.where("q").select("id", "v").distinct(), query_block)
+    indexed = checkpointed(indexed)
+    known = indexed.orderBy(F.xxhash64("id"), "id", "v").limit(sample).collect()
+    known_ids, known_vectors = np.array([r.id for r in known], np.int64), _matrix([r.v for r in known])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centres = known_vectors[:REGIONS]
+        for batch in batches:
+            own = _matrix([v.values.to_numpy(zero_copy_only=False) for v in batch.column(1)])
+            width = min(own.shape[1], centres.shape[1])
+            region = ((centres**2).sum(axis=1) - 2 * own[:, :width] @ centres[:, :width].T).argmin(axis=1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(region, pa.int64())], ["id", "v", "region"])
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.column(0):
+                ids, asked = _loaded(block.as_py())
+                width = min(asked.shape[1], known_vectors.shape[1])
+                scores = asked[:, :width] @ known_vectors[:, :width].T
+                scores[ids[:, None] == known_ids] = -np.inf
+                floor = np.partition(scores, -k, axis=1)[:, -k] if len(known_ids) >= k else np.full(len(ids), -np.inf)
+                yield pa.RecordBatch.from_arrays([pa.array([block.as_py()]), pa.array([floor.tolist()])], ["queries", "floors"])
 
-    # Every tree gets a copy of every block of queries: a copy is a few hundred vectors.
+    # Ranges also split a region that holds very many vectors.
     spread = vectors.sparkSession.sparkContext.defaultParallelism
-    trees = trees.withColumn("slot", F.pmod(F.xxhash64("block"), F.lit(spread)))
-    queries = queries.withColumn("slot", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(spread - 1).cast("long"))))
-    met = trees.join(queries.withColumnRenamed("block", "queries"), "slot").select("block", "queries")
+    placed = indexed.mapInArrow(place, "id long, v array<long>, region long").repartitionByRange(spread, "region", "id")
+    trees = _blocks(placed.sortWithinPartitions("region", "id").select("id", "v"), tree_size).withColumn("slot", F.spark_partition_id())
+    queries = _blocks(rows.where("q").select("id", "v").distinct(), query_block).mapInArrow(bound, "queries binary, floors array<double>")
+
+    # Every slot of trees gets a copy of every block of queries: a copy is a few hundred vectors.
+    queries = queries.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    # Partitions by number are not merged, so that slots are searched side by side.
+    trees, queries = [side.repartition(4 * spread, "slot") for side in (trees, queries)]
+    met = trees.join(queries.hint("merge"), "slot").select("block", "queries", "floors")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stored, tree = None, None
         for batch in batches:
-            for block, queries_ in zip(batch.column(0), batch.column(1)):
+            for block, asked, floors in zip(*batch.columns):
                 if block.as_py() != stored:
                     stored = block.as_py()
                     tree = Tree.build(*_loaded(stored))
                 found = []
-                for own, query in zip(*_loaded(queries_.as_py())):
+                for own, query, floor in zip(*_loaded(asked.as_py()), floors.as_py()):
                     width = tree.vectors.shape[1]
                     query = np.pad(query[:width], (0, max(0, width - len(query))))
-                    found += [(own, -i, score) for score, i in tree.search(own, query, k)]
+                    found += [(own, -i, score) for score, i in tree.search(own, query, k, floor)]
                 columns = list(zip(*found)) or [(), (), ()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
 
@@ -204,6 +248,14 @@ def top_k(
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _matrix(vectors: list) -> np.ndarray:
+    """Vectors as rows; shorter ones are padded with zeros."""
+    out = np.zeros((len(vectors), max(map(len, vectors), default=0)))
+    for row, v in zip(out, vectors):
+        row[: len(v)] = v
+    return out
+
+
 def _loaded(block: bytes) -> tuple[np.ndarray, np.ndarray]:
     stored = np.load(io.BytesIO(block))
     return stored["ids"], stored["vectors"].astype(np.float64)

@@ -178,6 +178,20 @@ def test_top_k_counts_repeated_rows_once(spark):
     assert len(got) == len(want) == 9 and set(got) == want
 
 
+def test_trees_leave_out_most_of_clustered_vectors():
+    rng = np.random.default_rng(7)
+    centres = rng.integers(-250, 250, (40, 16))
+    vectors = (centres[rng.integers(0, 40, 8000)] + rng.integers(-8, 9, (8000, 16))).astype(float)
+    tree = metric_tree.Tree.build(np.arange(8000), vectors)
+    for own in range(0, 8000, 200):
+        scores = vectors @ vectors[own]
+        scores[own] = -np.inf
+        best = [(int(scores[i]), -int(i)) for i in np.lexsort((np.arange(8000), -scores))[:5]]
+        assert sorted(tree.search(own, vectors[own], 5, floor=best[-1][0]), reverse=True) == best
+        assert tree.search(own, vectors[own], 5, floor=2.0 * abs(scores[scores > -np.inf]).max() + 1e6) == []
+    assert tree.compared < 0.3 * 8000 * 40
+
+
 def test_targets_stop_at_repeats_and_reshare(spark):
     sizes = {"a": 10, "b": 1000, "c": 50, None: 400, "B": 0}
     table = spark.createDataFrame([(k, v) for k, v in sizes.items()], "source string, source_size long")
