@@ -27,15 +27,6 @@ UNKNOWN_STATUS = "desconocido"
 JUNK_STATUS = (" ", "0xFFFF")
 REJECT_AMOUNT = "amount_not_numeric"
 
-DETAIL_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("company_id", T.StringType()),
-    T.StructField("amount", T.DoubleType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("created_at", T.TimestampNTZType()),
-    T.StructField("paid_at", T.TimestampNTZType()),
-])
 TOTALS_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("created_at", T.TimestampNTZType()),

@@ -290,9 +290,6 @@ def date_dimension_query(spark: SparkSession, folder: str) -> DataFrame:
     return marts.date_dimension(live_orders(spark, folder))
 
 
-MART_TABLES = ("sales_fact", "dim_customer", "dim_product", "dim_date")
-
-
 def sales_mart_job(spark: SparkSession, lh: Lakehouse, out_dir: str, schema: str = "sales_mart") -> DataFrame:
     """Write the fact (partitioned by date_key) and the three dimensions, each replacing
     its previous contents, and register all four for SQL. Returns the fact read back."""
@@ -307,10 +304,8 @@ def sales_mart_job(spark: SparkSession, lh: Lakehouse, out_dir: str, schema: str
     fact.hint("rebalance", "date_key").write.mode("overwrite").partitionBy("date_key").parquet(fact_path)
     cat.register_parquet_table(spark, schema, "sales_fact", fact_path, fact.schema, partition_by=["date_key"])
     for name, df in dims.items():
-        overwrite_parquet(df, f"{out_dir}/{name}")
-        cat.register_parquet_table(spark, schema, name, f"{out_dir}/{name}", df.schema)
-    for name in MART_TABLES:
-        spark.catalog.refreshTable(f"{schema}.{name}")
+        cat.publish_table(spark, df, schema, name, f"{out_dir}/{name}")
+    spark.catalog.refreshTable(f"{schema}.sales_fact")
     return spark.table(cat.qualified(schema, "sales_fact")).select(*fact.columns)
 
 

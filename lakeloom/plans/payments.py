@@ -234,13 +234,10 @@ def conform_types_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_totals(spark: SparkSession, totals: DataFrame, path: str, schema: str = "payments",
                    table: str = "totals", schema_location: str | None = None) -> DataFrame:
-    """Overwrite the totals directory, register it (schema and table if absent, failing
-    on a differing definition) and select the five columns back by name."""
-    overwrite_parquet(totals, path)
+    """Replace the registered totals (schema and table are made if absent, a differing definition
+    fails) and select the five columns back by name."""
     catalog.create_schema(spark, schema, schema_location or path.rsplit("/", 1)[0])
-    catalog.register_parquet_table(spark, schema, table, path, totals.schema)
-    spark.catalog.refreshTable(f"{schema}.{table}")
-    return spark.table(catalog.qualified(schema, table)).select(
+    return catalog.publish_table(spark, totals, schema, table, path).select(
         "name", "created_at", "total_amount", "conteo_transacciones", "promedio"
     )
 
@@ -256,17 +253,12 @@ def payments_totals_job(spark: SparkSession, landed: DataFrame, out_dir: str, sc
 
 def payments_detail_job(spark: SparkSession, landed: DataFrame, out_dir: str, schema: str = "payments",
                         table: str = "detail") -> DataFrame:
-    """Cleaned seven-column rows to their own Parquet directory, registered as a table;
+    """Cleaned seven-column rows as a registered table that replaces an earlier run's;
     rejects written beside it. Returns the table read back."""
     kept, rejects = P.split_rejects(landed)
     overwrite_parquet(rejects, f"{out_dir}/detail_rejects")
-    rows = P.clean_detail(kept)
-    path = f"{out_dir}/{table}"
-    overwrite_parquet(rows, path)
     catalog.create_schema(spark, schema, out_dir)
-    catalog.register_parquet_table(spark, schema, table, path, P.DETAIL_SCHEMA)
-    spark.catalog.refreshTable(f"{schema}.{table}")
-    return spark.table(catalog.qualified(schema, table))
+    return catalog.publish_table(spark, P.clean_detail(kept), schema, table, f"{out_dir}/{table}")
 
 
 def merchant_registry_job(spark: SparkSession, landed: DataFrame, path: str) -> DataFrame:
@@ -313,10 +305,9 @@ def _registered_totals(spark: SparkSession, folder: str) -> tuple[str, str]:
 
 
 def totals_table_register_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Register the totals directory twice (idempotent) and return the table's columns."""
+    """Register the totals twice (the second run replaces the first) and return the table's columns."""
+    _registered_totals(spark, folder)
     schema, table = _registered_totals(spark, folder)
-    out = job_dir(spark, "payments_registered")
-    catalog.register_parquet_table(spark, schema, table, f"{out}/totals", P.TOTALS_SCHEMA)
     return catalog.table_columns(spark, schema, table)
 
 

@@ -113,3 +113,21 @@ def test_contact_changes(spark):
     table = spark.createDataFrame(rows, "crm_id long, first_name string, city string, updated_at timestamp, extracted_at timestamp")
     got = [(r.crm_id, r.event, r.changed_fields) for r in contact_changes(table).orderBy("crm_id", "updated_at").collect()]
     assert got == [(1, "insert", []), (1, "update", ["first_name", "city"]), (1, "no_change", []), (2, "insert", [])]
+
+
+def test_a_failed_write_leaves_the_published_table(spark, scratch):
+    catalog.create_schema(spark, "published", scratch)
+    path = f"{scratch}/totals"
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "id long, name string")
+    assert catalog.publish_table(spark, first, "published", "totals", path).count() == 2
+    broken = first.select(F.when(F.col("id") == 2, F.raise_error(F.lit("made-up failure")).cast("long")).otherwise(F.col("id")).alias("id"), "name")
+    with pytest.raises(Exception, match="made-up failure"):
+        catalog.publish_table(spark, broken, "published", "totals", path)
+    assert {tuple(r) for r in spark.table("published.totals").collect()} == {(1, "a"), (2, "b")}
+    # The new rows may come from the table itself.
+    more = spark.table("published.totals").withColumn("id", F.col("id") + 10)
+    assert {r.id for r in catalog.publish_table(spark, more, "published", "totals", path).collect()} == {11, 12}
+    for other, place in ((first.select("id"), path), (first, f"{scratch}/elsewhere")):
+        with pytest.raises(catalog.TableDefinitionMismatch):
+            catalog.publish_table(spark, other, "published", "totals", place)
+    assert {r.id for r in spark.table("published.totals").collect()} == {11, 12}
