@@ -96,3 +96,14 @@ def test_odd_snapshots_counts_add_up(spark, odd):
     q = S.snapshot_quality_query(spark, odd)
     assert q.where(F.col("n_records") != F.col("n_skipped") + F.col("n_rejected") + F.col("n_typed")).count() == 0
     assert q.count() == spark.read.parquet(f"{odd}/station_snapshots.parquet").count()
+
+
+def test_bodies_are_parsed_and_records_typed_once(spark):
+    typed = feed.typed_records(snaps(spark, [doc(BASE)]))
+    plan = typed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parse_json(") + plan.count("parseJson") == 1
+    assert plan.count("MapType(") == 1
+    # Keys are told apart by case, and an element that is no object has none of them.
+    other = {("STATION_ID" if k == "station_id" else k): v for k, v in BASE.items()}
+    classes = {r.position: r.record_class for r in feed.station_records(snaps(spark, [doc(other, 5, None, BASE)])).collect()}
+    assert classes == {0: "skipped", 1: "skipped", 2: "skipped", 3: "typed"}
