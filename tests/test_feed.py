@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.operators import feed
 from lakeloom.plans import stations as S
+from lakeloom.sinks.files import list_data_files
 
 
 def snaps(spark, bodies, status=200):
@@ -107,3 +108,12 @@ def test_bodies_are_parsed_and_records_typed_once(spark):
     other = {("STATION_ID" if k == "station_id" else k): v for k, v in BASE.items()}
     classes = {r.position: r.record_class for r in feed.station_records(snaps(spark, [doc(other, 5, None, BASE)])).collect()}
     assert classes == {0: "skipped", 1: "skipped", 2: "skipped", 3: "typed"}
+
+
+def test_batches_are_written_by_many_tasks_and_each_by_one(spark, scratch):
+    body = doc(*[dict(BASE, last_reported=BASE["last_reported"] - day * 86400) for day in range(3)])
+    S.write_per_snapshot(feed.typed_records(snaps(spark, [body] * 20)), f"{scratch}/batches")
+    files = [f.split("/")[-3:] for f in list_data_files(spark, f"{scratch}/batches")]
+    assert len(files) == 60 and len({(batch, day) for batch, day, _ in files}) == 60
+    tasks = {(batch, name.split("-")[1]) for batch, _, name in files}
+    assert len(tasks) == 20 and len({task for _, task in tasks}) > 4
